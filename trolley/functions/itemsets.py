@@ -130,16 +130,19 @@ def pairs_in_group(prefix_col: Column, lasts: Column) -> Column:
     )
 
 
-def binomial(n: Column, k: int) -> Column:
-    """C(n, k) as a BIGINT, exact (0 when n < k)."""
-    if k == 0:
-        return F.lit(1).cast("long")
+def binomial(n: Column, k) -> Column:
+    """C(n, k) as a BIGINT, exact (0 when n < k); ``k`` is a number or a column."""
+    kk = F.lit(k) if isinstance(k, int) else k
     value = F.aggregate(
-        F.sequence(F.lit(1), F.lit(k)),
+        F.sequence(F.lit(1), F.greatest(kk, F.lit(1))),
         F.lit(1).cast("decimal(38,0)"),
-        lambda acc, i: (acc * (n.cast("decimal(38,0)") - k + i) / i).cast("decimal(38,0)"),
+        lambda acc, i: (acc * (n.cast("decimal(38,0)") - kk + i) / i).cast("decimal(38,0)"),
+    )
+    return (
+        F.when(kk == 0, F.lit(1).cast("long"))
+        .when(n < kk, F.lit(0).cast("long"))
+        .otherwise(value.cast("long"))
     )
-    return F.when(n < k, F.lit(0).cast("long")).otherwise(value.cast("long"))
 
 
 def normalized_label(col: Column) -> Column:

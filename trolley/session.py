@@ -77,11 +77,15 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int = BROA
     return df, False
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a managed table in the session catalog and return it."""
-    df.write.mode(mode).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def table_path(spark: SparkSession, name: str) -> str:
+    """Location of a result table ``name`` under the session's warehouse folder."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/trolley/{name}"
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` in the warehouse folder and return it read back."""
+    spark = df.sparkSession
+    path = table_path(spark, name)
+    df.write.mode(mode).parquet(path)
+    return spark.read.parquet(path)
