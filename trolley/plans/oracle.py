@@ -62,12 +62,15 @@ def landed_itemsets_sql(support: str) -> str:
     return mining_sql(pairs, single_threshold(pairs, support))
 
 
-# Current basket header: latest updated_at, ties broken by status rank.
+# Current basket header: latest updated_at, ties broken by status rank, then by the
+# remaining columns in the order the Spark reduction compares them.
 CURRENT_HEADER_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT b.*, row_number() OVER (
     PARTITION BY basket_id
     ORDER BY updated_at DESC,
-      CASE status WHEN 'void' THEN 5 WHEN 'refunded' THEN 4 WHEN 'paid' THEN 3 WHEN 'abandoned' THEN 2 WHEN 'open' THEN 1 ELSE 0 END DESC
+      CASE status WHEN 'void' THEN 5 WHEN 'refunded' THEN 4 WHEN 'paid' THEN 3 WHEN 'abandoned' THEN 2 WHEN 'open' THEN 1 ELSE 0 END DESC,
+      store_id DESC NULLS LAST, customer_id DESC NULLS LAST, channel DESC NULLS LAST, till_no DESC NULLS LAST,
+      status DESC NULLS LAST, payment DESC NULLS LAST, opened_at DESC NULLS LAST, closed_at DESC NULLS LAST
   ) AS rn FROM baskets b) WHERE rn = 1
 """
