@@ -73,11 +73,23 @@ def _empty_result(tx: DataFrame, group_cols: Sequence[str], item_col: str) -> Da
 class _Threshold:
     """Applies the per-scope minimum count (and optional maximum size)."""
 
-    def __init__(self, group_cols: Sequence[str], min_count: int | None, table: DataFrame | None, max_size: int | None):
+    def __init__(
+        self,
+        group_cols: Sequence[str],
+        min_count: int | None,
+        table: DataFrame | None,
+        max_size: int | None,
+        restrict: DataFrame | None = None,
+        broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    ):
         self.g = list(group_cols)
         self.min_count = min_count
         self.table = table
         self.max_size = max_size
+        self.restrict = None
+        if restrict is not None:
+            allowed = cut_lineage(restrict.select(*self.g, "items", F.size("items").alias("_k")).distinct())
+            self.restrict, _ = broadcast_if_small(allowed, None, broadcast_rows)
         if table is not None:
             cols = [*self.g, "min_count"] + (["max_size"] if "max_size" in table.columns else [])
             self.table, _ = broadcast_if_small(cut_lineage(table.select(*cols)))
@@ -89,6 +101,8 @@ class _Threshold:
             out = counts.join(self.table, self.g, "inner").where(F.col("support_count") >= F.col("min_count"))
             if "max_size" in self.table.columns:
                 out = out.where(F.col("max_size").isNull() | (F.col("max_size") >= F.lit(k)))
+        if self.restrict is not None:
+            out = out.join(self.restrict.where(F.col("_k") == k).drop("_k"), [*self.g, "items"], "left_semi")
         return out.select(*self.g, "items", "support_count")
 
 
@@ -104,6 +118,8 @@ def mine_itemsets(
     max_size: int | None = None,
     method: str = "levelwise",
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    min_count: int | None = None,
+    restrict: DataFrame | None = None,
 ) -> DataFrame:
     """Every frequent itemset of ``tx``: grouping columns, ``items``, ``k``, ``support_count``.
 
@@ -114,22 +130,26 @@ def mine_itemsets(
     ``thresholds`` table (grouping columns, ``min_count``, optional
     ``max_size``) sets the threshold.  ``method="fpgrowth"`` runs MLlib's
     parallel FP-growth instead (ungrouped only), as a cross-check.
+
+    ``min_count`` sets an absolute threshold directly.  ``restrict``
+    (grouping columns and ``items``) limits every level to the listed sets;
+    it must hold every set the level-wise join needs to build the sets of
+    interest (see ``count_itemsets``).
     """
     g = list(group_cols)
     tx = tx.select(*g, "basket_id", F.col(item_col).alias("item"))
     if scope is None:
         scope = tx.select(*g, "basket_id")
-    if thresholds is None:
+    if thresholds is None and min_count is None:
         if min_support is None:
-            raise ValueError("give min_support or a thresholds table")
+            raise ValueError("give min_support, min_count or a thresholds table")
         s = parse_support(min_support)
         if g:
             thresholds = thresholds_for(scope, s, g, min_count_floor)
     spark = tx.sparkSession
     empty = _empty_result(tx.withColumnRenamed("item", item_col), g, item_col)
 
-    min_count = None
-    if thresholds is None:
+    if thresholds is None and min_count is None:
         n = scope.select("basket_id").distinct().count()
         if n == 0:
             return empty
@@ -142,7 +162,7 @@ def mine_itemsets(
     if method != "levelwise":
         raise ValueError(f"unknown mining method {method!r}")
 
-    thr = _Threshold(g, min_count, thresholds, max_size)
+    thr = _Threshold(g, min_count, thresholds, max_size, restrict, broadcast_rows)
     cached: list[DataFrame] = []
 
     def keep(df: DataFrame) -> tuple[DataFrame, int]:
@@ -242,6 +262,44 @@ def _fpgrowth(tx: DataFrame, n: int, min_count: int, max_size: int | None) -> Da
     return cut_lineage(out)
 
 
+def needed_for(targets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Every set the level-wise join needs to build ``targets``.
+
+    A sorted set T is built from T's prefix of length k-1 and the set of its
+    first k-2 items plus its last item; recursively, that needs every
+    ``T[:i] + [T[j]]`` for i <= j.  That is O(k^2) sets per target.
+    """
+    g = list(group_cols)
+    t = F.col("items")
+    n = F.size(t)
+    sets = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), n - 1),
+            lambda i: F.transform(F.sequence(i, n - 1), lambda j: F.concat(F.slice(t, 1, i), F.array(F.element_at(t, j + 1)))),
+        )
+    )
+    return targets.where(n >= 1).select(*g, F.explode(sets).alias("items")).distinct()
+
+
+def count_itemsets(
+    tx: DataFrame, targets: DataFrame, group_cols: Sequence[str] = (), item_col: str = "item_id"
+) -> DataFrame:
+    """Support of each target set (grouping columns, ``items``) among the baskets of ``tx``.
+
+    Runs the level-wise miner with a threshold of one basket, restricted to
+    the sets needed to build the targets, so only the targets' own subsets
+    are ever counted.  Targets held by no basket get 0.
+    """
+    g = list(group_cols)
+    wanted = targets.select(*g, F.array_sort("items").alias("items")).distinct()
+    counted = mine_itemsets(
+        tx, group_cols=g, item_col=item_col, min_count=1, restrict=needed_for(wanted, g)
+    ).select(*g, "items", "support_count")
+    return wanted.join(counted, [*g, "items"], "left").select(
+        *g, "items", F.coalesce("support_count", F.lit(0)).cast("long").alias("support_count")
+    )
+
+
 def as_itemset_rows(mined: DataFrame, group_cols: Sequence[str] = (), sep: str = ",") -> DataFrame:
     """Render mined sets as ``itemset`` text (ascending items joined by ``sep``), ``k``, ``support_count``."""
     g = list(group_cols)
