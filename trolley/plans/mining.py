@@ -300,6 +300,43 @@ def count_itemsets(
     )
 
 
+def contained_itemsets(tx: DataFrame, allowed: DataFrame, item_col: str = "item_id") -> DataFrame:
+    """``(basket_id, items)`` for every allowed set each basket contains.
+
+    ``allowed`` (an ``items`` column) must be closed under subsets, as a set
+    of frequent itemsets is.  The per-basket expansion is the miner's: each
+    level pairs last items within a basket's prefix groups and keeps the
+    allowed results, so the work is proportional to the rows returned.
+    """
+    pairs = tx.select("basket_id", F.col(item_col).alias("item")).distinct()
+    allowed = allowed.select("items").distinct()
+    allowed, _ = broadcast_if_small(allowed)
+    singles = allowed.where(F.size("items") == 1).select(F.element_at("items", 1).alias("item"))
+    members = pairs.join(singles, "item", "left_semi")
+    found = [members.select("basket_id", F.array("item").alias("items"))]
+    state = cut_lineage(
+        members.groupBy("basket_id")
+        .agg(F.array_sort(F.collect_list("item")).alias("lasts"))
+        .where(F.size("lasts") >= 2)
+        .select("basket_id", F.array().cast(T.ArrayType(tx.schema[item_col].dataType)).alias("prefix"), "lasts")
+    )
+    max_k = allowed.agg(F.max(F.size("items"))).first()[0] or 1
+    for k in range(2, max_k + 1):
+        ext = state.select("basket_id", F.inline(pairs_in_group(F.col("prefix"), F.col("lasts"))))
+        keep = allowed.where(F.size("items") == k).select(
+            prefix(F.col("items")).alias("prefix"), last_item(F.col("items")).alias("last")
+        )
+        hit = cut_lineage(ext.join(keep, ["prefix", "last"], "left_semi"))
+        found.append(hit.select("basket_id", F.concat("prefix", F.array("last")).alias("items")))
+        state = cut_lineage(
+            hit.groupBy("basket_id", "prefix").agg(F.array_sort(F.collect_list("last")).alias("lasts")).where(F.size("lasts") >= 2)
+        )
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def as_itemset_rows(mined: DataFrame, group_cols: Sequence[str] = (), sep: str = ",") -> DataFrame:
     """Render mined sets as ``itemset`` text (ascending items joined by ``sep``), ``k``, ``support_count``."""
     g = list(group_cols)
