@@ -96,40 +96,6 @@ def k_subsets(items: Column, k: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(k)), seed, grow)
 
 
-def extend_each(sets: Column, items: Column) -> Column:
-    """Extend every set by every item larger than its last item.
-
-    ``sets`` is an array of sorted arrays and ``items`` the sorted items they
-    may be extended with; the result is an array of arrays one item longer.
-    """
-    return F.flatten(
-        F.transform(
-            sets,
-            lambda p: F.transform(F.filter(items, lambda x: x > F.element_at(p, -1)), lambda x: F.concat(p, F.array(x))),
-        )
-    )
-
-
-def pairs_in_group(prefix_col: Column, lasts: Column) -> Column:
-    """Apriori's prefix join inside one prefix group.
-
-    ``lasts`` is the sorted array of items that each complete ``prefix`` to a
-    frequent set; every pair a < b gives the set prefix + [a, b], returned
-    as structs ``(prefix: prefix + [a], last: b)``.  Only the pairs emitted
-    are ever formed.
-    """
-    n = F.size(lasts)
-    return F.flatten(
-        F.transform(
-            lasts,
-            lambda a, i: F.transform(
-                F.slice(lasts, i + 2, F.greatest(n - i - 1, F.lit(0))),
-                lambda b: F.struct(F.concat(prefix_col, F.array(a)).alias("prefix"), b.alias("last")),
-            ),
-        )
-    )
-
-
 def binomial(n: Column, k) -> Column:
     """C(n, k) as a BIGINT, exact (0 when n < k); ``k`` is a number or a column."""
     kk = F.lit(k) if isinstance(k, int) else k

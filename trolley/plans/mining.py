@@ -19,11 +19,16 @@
    shuffle as one row per partition, never as a group in one task.
 5. The emitted sets found frequent are regrouped by basket and new prefix
    (prefix + [a]); groups with fewer than two last items cannot produce a
-   larger set and drop out, so the working set shrinks every level.
+   larger set and drop out, so the working set shrinks every level.  The
+   basket state is stored bucketed by basket id, and every row a state row
+   emits belongs to the same basket, so this regrouping needs no shuffle:
+   the only exchange per level is the (partially aggregated) count.
 
 Each level's basket state is written to the reliable checkpoint folder, which
 cuts the lineage: a lost executor replays one level, not the whole loop.  The
-small per-level tables are cached until the final result is written.
+per-level frequent sets are not stored separately; each is a cheap aggregate
+over the written state before it, computed inside the job that writes the
+next state and again when the result is read.
 
 Grouping columns mine independent scopes in one pass: every key, count and
 threshold includes them, so a store's result never depends on another's.
@@ -33,12 +38,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trolley.functions.itemsets import itemset_text, last_item, pairs_in_group, prefix, min_count_col, min_count_value, parse_support
+from trolley.functions.itemsets import itemset_text, last_item, prefix, min_count_col, min_count_value, parse_support
 from trolley.operators.baskets import build_baskets
 from trolley.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage
 
@@ -92,7 +96,9 @@ class _Threshold:
             self.restrict, _ = broadcast_if_small(allowed, None, broadcast_rows)
         if table is not None:
             cols = [*self.g, "min_count"] + (["max_size"] if "max_size" in table.columns else [])
-            self.table, _ = broadcast_if_small(cut_lineage(table.select(*cols)))
+            # One row per scope; written once, joined lazily (adaptive
+            # execution broadcasts it after measuring it).
+            self.table = cut_lineage(table.select(*cols))
 
     def apply(self, counts: DataFrame, k: int) -> DataFrame:
         if self.table is None:
@@ -138,7 +144,8 @@ def mine_itemsets(
     """
     g = list(group_cols)
     tx = tx.select(*g, "basket_id", F.col(item_col).alias("item"))
-    if scope is None:
+    default_scope = scope is None
+    if default_scope:
         scope = tx.select(*g, "basket_id")
     if thresholds is None and min_count is None:
         if min_support is None:
@@ -149,99 +156,104 @@ def mine_itemsets(
     spark = tx.sparkSession
     empty = _empty_result(tx.withColumnRenamed("item", item_col), g, item_col)
 
-    if thresholds is None and min_count is None:
-        n = scope.select("basket_id").distinct().count()
-        if n == 0:
-            return empty
-        min_count = min_count_value(n, s, min_count_floor)
-
+    if method not in ("levelwise", "fpgrowth"):
+        raise ValueError(f"unknown mining method {method!r}")
     if method == "fpgrowth":
         if g:
             raise ValueError("the FP-growth method mines one scope; use the level-wise method with groups")
+        if min_count is None:
+            n = scope.select("basket_id").distinct().count()
+            if n == 0:
+                return empty
+            min_count = min_count_value(n, s, min_count_floor)
+        else:
+            n = max(1, scope.select("basket_id").distinct().count())
         return _fpgrowth(tx, n, min_count, max_size)
-    if method != "levelwise":
-        raise ValueError(f"unknown mining method {method!r}")
 
+    # Baskets are written once: they feed level 1 and the first basket state.
+    baskets = cut_lineage(build_baskets(tx, g, "item").select(*g, "basket_id", "items"), bucket_by="basket_id")
+    if thresholds is None and min_count is None:
+        # With the default scope N is the number of baskets, a metadata count
+        # of the file just written.
+        n = baskets.count() if default_scope else scope.select("basket_id").distinct().count()
+        if n == 0:
+            return empty
+        min_count = min_count_value(n, s, min_count_floor)
     thr = _Threshold(g, min_count, thresholds, max_size, restrict, broadcast_rows)
-    cached: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> tuple[DataFrame, int]:
-        # Small per-level tables are cached; their lineage ends at the last
-        # written basket state, so a lost executor replays at most one level.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(df)
-        return df, df.count()
-
-    baskets = build_baskets(tx, g, "item").select(*g, "basket_id", "items").persist(StorageLevel.MEMORY_AND_DISK)
-    cached.append(baskets)
 
+    # Level tables stay lazy: each is computed inside the job that writes the
+    # next basket state, where adaptive execution broadcasts it only after
+    # measuring its size, and once more when the caller reads the result.
     counts1 = (
         baskets.select(*g, F.explode("items").alias("item"))
         .groupBy(*g, "item")
         .agg(F.count("*").alias("support_count"))
         .select(*g, F.array("item").alias("items"), "support_count")
     )
-    level, n_level = keep(thr.apply(counts1, 1))
+    level = thr.apply(counts1, 1)
     levels = [level]
-    if n_level == 0:
-        _release(cached)
-        return empty
     if max_size is not None and max_size <= 1:
-        return _finish(levels, g, cached)
+        return _finish(levels, g)
 
     # Baskets trimmed to their frequent items form the first prefix groups:
     # the empty prefix with every frequent item of the basket.
-    freq_items, _ = broadcast_if_small(level.select(*g, F.element_at("items", 1).alias("item")), n_level, broadcast_rows)
+    freq_items = level.select(*g, F.element_at("items", 1).alias("item"))
     state = cut_lineage(
         baskets.select(*g, "basket_id", F.explode("items").alias("item"))
         .join(freq_items, [*g, "item"], "left_semi")
         .groupBy(*g, "basket_id")
         .agg(F.array_sort(F.collect_list("item")).alias("lasts"))
         .where(F.size("lasts") >= 2)
-        .select(*g, "basket_id", F.array().cast(T.ArrayType(tx.schema["item"].dataType)).alias("prefix"), "lasts")
+        .select(*g, "basket_id", F.array().cast(T.ArrayType(tx.schema["item"].dataType)).alias("prefix"), "lasts"),
+        bucket_by="basket_id",
     )
 
     k = 2
-    while max_size is None or k <= max_size:
-        ext = state.select(*g, "basket_id", F.inline(pairs_in_group(F.col("prefix"), F.col("lasts"))))
+    while (max_size is None or k <= max_size) and not state.isEmpty():
+        ext = extend_groups(state, g)
         counts = (
             ext.groupBy(*g, "prefix", "last")
             .agg(F.count("*").alias("support_count"))
             .select(*g, F.concat("prefix", F.array("last")).alias("items"), "support_count")
         )
-        level, n_level = keep(thr.apply(counts, k))
-        if n_level == 0:
-            break
+        level = thr.apply(counts, k)
         levels.append(level)
-        found, _ = broadcast_if_small(
-            level.select(*g, prefix(F.col("items")).alias("prefix"), last_item(F.col("items")).alias("last")),
-            n_level,
-            broadcast_rows,
-        )
+        if max_size is not None and k == max_size:
+            break
+        found = level.select(*g, prefix(F.col("items")).alias("prefix"), last_item(F.col("items")).alias("last"))
         state = cut_lineage(
             ext.join(found, [*g, "prefix", "last"], "left_semi")
             .groupBy(*g, "basket_id", "prefix")
             .agg(F.array_sort(F.collect_list("last")).alias("lasts"))
-            .where(F.size("lasts") >= 2)
+            .where(F.size("lasts") >= 2),
+            bucket_by="basket_id",
         )
         k += 1
-    return _finish(levels, g, cached)
+    return _finish(levels, g)
+
 
+def extend_groups(state: DataFrame, g: Sequence[str] = ()) -> DataFrame:
+    """Apriori's prefix join inside each (basket, prefix) group: rows ``prefix, last``.
 
-def _release(cached: list[DataFrame]) -> None:
-    for df in cached:
-        df.unpersist()
+    Every pair a < b of the group's sorted last items gives the set
+    prefix + [a, b], returned as new prefix prefix + [a] and last item b.
+    Two chained generators (``posexplode``, then ``explode`` of the items
+    after a) keep this inside whole-stage code generation.
+    """
+    g = list(g)
+    first = state.select(*g, "basket_id", "prefix", "lasts", F.posexplode("lasts").alias("_i", "_a"))
+    rest = F.slice(F.col("lasts"), F.col("_i") + 2, F.size("lasts") - F.col("_i") - 1)
+    return first.select(
+        *g, "basket_id", F.concat(F.col("prefix"), F.array("_a")).alias("prefix"), F.explode(rest).alias("last")
+    )
 
 
-def _finish(levels: list[DataFrame], g: list[str], cached: list[DataFrame]) -> DataFrame:
-    """Write the union of all levels once, then drop the per-level caches."""
+def _finish(levels: list[DataFrame], g: list[str]) -> DataFrame:
+    """The union of all levels, read from the written basket states when the caller acts."""
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = out.select(*g, "items", F.size("items").alias("k"), F.col("support_count").cast("long").alias("support_count"))
-    result = cut_lineage(out.coalesce(max(1, min(len(levels), 64))))
-    _release(cached)
-    return result
+    return out.select(*g, "items", F.size("items").alias("k"), F.col("support_count").cast("long").alias("support_count"))
 
 
 def _fpgrowth(tx: DataFrame, n: int, min_count: int, max_size: int | None) -> DataFrame:
@@ -322,7 +334,7 @@ def contained_itemsets(tx: DataFrame, allowed: DataFrame, item_col: str = "item_
     )
     max_k = allowed.agg(F.max(F.size("items"))).first()[0] or 1
     for k in range(2, max_k + 1):
-        ext = state.select("basket_id", F.inline(pairs_in_group(F.col("prefix"), F.col("lasts"))))
+        ext = extend_groups(state)
         keep = allowed.where(F.size("items") == k).select(
             prefix(F.col("items")).alias("prefix"), last_item(F.col("items")).alias("last")
         )
