@@ -197,19 +197,20 @@ def mine_itemsets(
 
     # Baskets trimmed to their frequent items form the first prefix groups:
     # the empty prefix with every frequent item of the basket.
+    # The baskets are bucketed by basket id, so this regrouping is local and
+    # the trimmed state is left lazy: it is rebuilt inside the level-2 jobs.
     freq_items = level.select(*g, F.element_at("items", 1).alias("item"))
-    state = cut_lineage(
+    state = (
         baskets.select(*g, "basket_id", F.explode("items").alias("item"))
         .join(freq_items, [*g, "item"], "left_semi")
         .groupBy(*g, "basket_id")
         .agg(F.array_sort(F.collect_list("item")).alias("lasts"))
         .where(F.size("lasts") >= 2)
-        .select(*g, "basket_id", F.array().cast(T.ArrayType(tx.schema["item"].dataType)).alias("prefix"), "lasts"),
-        bucket_by="basket_id",
+        .select(*g, "basket_id", F.array().cast(T.ArrayType(tx.schema["item"].dataType)).alias("prefix"), "lasts")
     )
 
     k = 2
-    while (max_size is None or k <= max_size) and not state.isEmpty():
+    while (max_size is None or k <= max_size) and (k == 2 or not state.isEmpty()):
         ext = extend_groups(state, g)
         counts = (
             ext.groupBy(*g, "prefix", "last")
