@@ -19,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trolley.functions.itemsets import binomial, itemset_text, k_subsets, last_item, prefix
+from trolley.functions.itemsets import binomial, itemset_text, prefix
 from trolley.operators import baskets as B
 from trolley.operators import candidates as C
 from trolley.operators import support as S
