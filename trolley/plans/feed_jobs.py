@@ -22,7 +22,9 @@ SUPPORT = Decimal("0.01")
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.classify_lines(read_table(spark, data_dir, "feed_lines", ["file_name", "line_no", "line"]))
+    # Rows sharing (file_name, line_no) are copies of one line; keep one.
+    lines = read_table(spark, data_dir, "feed_lines", ["file_name", "line_no", "line"]).dropDuplicates(["file_name", "line_no"])
+    return feed.classify_lines(lines)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
