@@ -151,8 +151,6 @@ def mine_itemsets(
         if min_support is None:
             raise ValueError("give min_support, min_count or a thresholds table")
         s = parse_support(min_support)
-        if g:
-            thresholds = thresholds_for(scope, s, g, min_count_floor)
     spark = tx.sparkSession
     empty = _empty_result(tx.withColumnRenamed("item", item_col), g, item_col)
 
@@ -172,7 +170,11 @@ def mine_itemsets(
 
     # Baskets are written once: they feed level 1 and the first basket state.
     baskets = cut_lineage(build_baskets(tx, g, "item").select(*g, "basket_id", "items"), bucket_by="basket_id")
-    if thresholds is None and min_count is None:
+    if thresholds is None and min_count is None and g:
+        # Per-scope N: with the default scope, read from the basket table just
+        # written (one row per scope and basket) instead of the source.
+        thresholds = thresholds_for(baskets if default_scope else scope, s, g, min_count_floor)
+    elif thresholds is None and min_count is None:
         # With the default scope N is the number of baskets, a metadata count
         # of the file just written.
         n = baskets.count() if default_scope else scope.select("basket_id").distinct().count()
