@@ -199,3 +199,22 @@ def test_plan_stays_in_the_jvm(spark, tmp_path):
     subsets = B.basket_subsets(B.build_baskets(tx), 2)
     text = subsets._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in text and "CartesianProduct" not in text
+
+
+def test_result_laws(spark):
+    baskets = random_baskets(7, 80)
+    tx = tx_of(spark, baskets)
+    low = {(s, n) for s, _, n in result(frequent_itemsets(tx, "0.05"))}
+    high = {(s, n) for s, _, n in result(frequent_itemsets(tx, "0.1"))}
+    # Raising the support only removes rows.
+    assert high <= low
+    # Every non-empty subset of a frequent set is frequent, with at least its support.
+    support = dict(low)
+    for itemset, n in low:
+        items = itemset.split(",")
+        for k in range(1, len(items)):
+            for sub in itertools.combinations(items, k):
+                assert support[",".join(sub)] >= n
+    # Row order, repeated rows and partitioning change nothing.
+    shuffled = tx.unionByName(tx).repartition(13).orderBy(F.rand(3))
+    assert {(s, n) for s, _, n in result(frequent_itemsets(shuffled, "0.05"))} == low
