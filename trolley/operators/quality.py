@@ -1,7 +1,7 @@
 """Data-quality operators for landed basket lines.
 
 Each operator aggregates the lines per key *before* joining them with the
-reference tables (products, headers), so joins see one row per key instead
+lookup tables (products, headers), so joins see one row per key instead
 of every line, and a key carried by a third of all lines (the carrier bag,
 or the null basket id of broken tills) is combined map-side first.
 """
