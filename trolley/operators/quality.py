@@ -1,9 +1,9 @@
 """Data-quality operators for landed basket lines.
 
-Each operator aggregates the lines per key *before* joining them with the
-lookup tables (products, headers), so joins see one row per key instead
-of every line, and a key carried by a third of all lines (the carrier bag,
-or the null basket id of broken tills) is combined map-side first.
+Each operator aggregates the lines per key, or reduces the lookup side to a
+small set, *before* joining, so joins see one row per key instead of every
+line, and a key carried by a third of all lines (the carrier bag, or the
+null basket id of broken tills) is combined map-side first.
 """
 
 from __future__ import annotations
@@ -83,23 +83,27 @@ def late_arrivals(lines: DataFrame, current: DataFrame, year: int = 2026) -> Dat
 
 
 def classify_lines(lines: DataFrame, products: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add ``reason``: the first of null_basket, null_item, unknown_item, no_header; null if usable."""
+    """Add ``reason``: the first of null_basket, null_item, unknown_item, no_header; null if usable.
+
+    Baskets without a header are found from distinct basket ids (an anti-join
+    of two id sets), and that set, which is small when headers are mostly
+    present, is broadcast back to the lines after a size check; the lines
+    themselves are never shuffled by basket id.
+    """
     catalogue, _ = broadcast_if_small(
         products.select("item_id").where(F.col("item_id").isNotNull()).distinct().withColumn("_known_item", F.lit(True))
     )
-    known_baskets = headers.select("basket_id").where(F.col("basket_id").isNotNull()).distinct().withColumn(
-        "_has_header", F.lit(True)
-    )
-    with_basket = lines.where(F.col("basket_id").isNotNull()).join(known_baskets, "basket_id", "left")
-    no_basket = lines.where(F.col("basket_id").isNull()).withColumn("_has_header", F.lit(None).cast("boolean"))
-    joined = with_basket.unionByName(no_basket).join(catalogue, "item_id", "left")
+    ids = lines.select("basket_id").where(F.col("basket_id").isNotNull()).distinct()
+    known = headers.select("basket_id").where(F.col("basket_id").isNotNull()).distinct()
+    headerless, _ = broadcast_if_small(ids.join(known, "basket_id", "left_anti").withColumn("_no_header", F.lit(True)))
+    joined = lines.join(headerless, "basket_id", "left").join(catalogue, "item_id", "left")
     reason = (
         F.when(F.col("basket_id").isNull(), F.lit("null_basket"))
         .when(F.col("item_id").isNull(), F.lit("null_item"))
         .when(F.col("_known_item").isNull(), F.lit("unknown_item"))
-        .when(F.col("_has_header").isNull(), F.lit("no_header"))
+        .when(F.col("_no_header").isNotNull(), F.lit("no_header"))
     )
-    return joined.withColumn("reason", reason).drop("_known_item", "_has_header")
+    return joined.withColumn("reason", reason).drop("_known_item", "_no_header")
 
 
 def curated_pairs(classified: DataFrame) -> DataFrame:
