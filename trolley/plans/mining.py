@@ -20,8 +20,8 @@
 5. The emitted sets found frequent are regrouped by basket and new prefix
    (prefix + [a]); groups with fewer than two last items cannot produce a
    larger set and drop out, so the working set shrinks every level.  The
-   basket state is stored bucketed by basket id, and every row a state row
-   emits belongs to the same basket, so this regrouping needs no shuffle:
+   basket state is stored bucketed by scope and basket id, and every row a
+   state row emits belongs to the same basket, so this regrouping needs no shuffle:
    the only exchange per level is the (partially aggregated) count.
 
 Each level's basket state is written to the reliable checkpoint folder, which
@@ -169,7 +169,7 @@ def mine_itemsets(
         return _fpgrowth(tx, n, min_count, max_size)
 
     # Baskets are written once: they feed level 1 and the first basket state.
-    baskets = cut_lineage(build_baskets(tx, g, "item").select(*g, "basket_id", "items"), bucket_by="basket_id")
+    baskets = cut_lineage(build_baskets(tx, g, "item").select(*g, "basket_id", "items"), bucket_by=[*g, "basket_id"])
     if thresholds is None and min_count is None and g:
         # Per-scope N: with the default scope, read from the basket table just
         # written (one row per scope and basket) instead of the source.
@@ -229,7 +229,7 @@ def mine_itemsets(
             .groupBy(*g, "basket_id", "prefix")
             .agg(F.array_sort(F.collect_list("last")).alias("lasts"))
             .where(F.size("lasts") >= 2),
-            bucket_by="basket_id",
+            bucket_by=[*g, "basket_id"],
         )
         k += 1
     return _finish(levels, g)

@@ -51,17 +51,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster before mining")
 
 
-def cut_lineage(df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+def cut_lineage(df: DataFrame, bucket_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the reliable checkpoint folder and read it back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` but runs the plan
     once (a reliable RDD checkpoint of an uncached plan computes it twice),
     and the read-back carries Parquet statistics for later planning.
 
-    With ``bucket_by`` the data is written as a bucketed table on that
-    column, with ``spark.sql.shuffle.partitions`` buckets.  Reading it back,
-    Spark knows the rows are hash-partitioned by the column, so a later
-    aggregation keyed by it (and more columns) needs no exchange.
+    With ``bucket_by`` the data is written as a bucketed table on those
+    columns, with ``spark.sql.shuffle.partitions`` buckets.  Reading it back,
+    Spark knows the rows are hash-partitioned by them, so a later
+    aggregation keyed by them (and more columns) needs no exchange.  When the
+    data already arrives hash-partitioned the same way, each task writes
+    whole buckets, so the table has about one file per bucket.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
@@ -72,7 +74,7 @@ def cut_lineage(df: DataFrame, bucket_by: str | None = None) -> DataFrame:
         return spark.read.parquet(path)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"trolley_state_{token}"
-    df.write.mode("error").format("parquet").option("path", path).bucketBy(buckets, bucket_by).saveAsTable(name)
+    df.write.mode("error").format("parquet").option("path", path).bucketBy(buckets, *bucket_by).saveAsTable(name)
     return spark.table(name)
 
 
