@@ -87,7 +87,9 @@ def top_itemsets(tx: DataFrame, n: int = TOP_K) -> DataFrame:
     A set's support never exceeds that of its pairs, so the n-th highest
     pair support T is a lower bound for the n-th highest support overall.
     Mining at minimum count T therefore finds every set that can rank, and
-    the ranking is taken over those.
+    the ranking is taken over those.  With fewer than n distinct pairs every
+    set ranks, and mining runs at a count of one; that is bounded, as fewer
+    than n pairs means fewer than about sqrt(2n) items in any basket.
     """
     baskets = B.build_baskets(tx)
     pair_counts = S.subset_support(B.basket_subsets(baskets, 2))
