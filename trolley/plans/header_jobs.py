@@ -68,7 +68,9 @@ FROM cur JOIN v USING (basket_id)
 def basket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status validity intervals per basket, written as the ``basket_status_history`` table."""
     history = H.status_history(_headers(spark, data_dir))
-    return write_table(history.repartition("basket_id").sortWithinPartitions("basket_id", "valid_from"), "basket_status_history")
+    # The window already partitions the rows by basket; sorting within
+    # partitions lays each basket's intervals out in order without a shuffle.
+    return write_table(history.sortWithinPartitions("basket_id", "valid_from"), "basket_status_history")
 
 
 BASKET_STATUS_HISTORY_SQL = """
