@@ -101,7 +101,14 @@ def basket_subsets(baskets: DataFrame, k: int, group_cols: Sequence[str] = ()) -
     shuffle; a basket of n items yields exactly C(n, k) rows.
     """
     g = list(group_cols)
-    return eligible_baskets(baskets, k).select(*g, "basket_id", F.explode(k_subsets(F.col("items"), k)).alias("items"))
+    eligible = eligible_baskets(baskets, k)
+    if k == 2:
+        # Pairs by two chained generators, which stay in generated code.
+        first = eligible.select(*g, "basket_id", "items", F.posexplode("items").alias("_i", "_a"))
+        rest = F.slice(F.col("items"), F.col("_i") + 2, F.size("items") - F.col("_i") - 1)
+        pairs = first.select(*g, "basket_id", "_a", F.explode(rest).alias("_b"))
+        return pairs.select(*g, "basket_id", F.array("_a", "_b").alias("items"))
+    return eligible.select(*g, "basket_id", F.explode(k_subsets(F.col("items"), k)).alias("items"))
 
 
 def basket_size_distribution(tx: DataFrame) -> DataFrame:
