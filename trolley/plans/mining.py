@@ -112,7 +112,15 @@ class _Threshold:
         return out.select(*self.g, "items", "support_count")
 
 
-def mine_itemsets(
+def mine_itemsets(tx: DataFrame, min_support=None, **options) -> DataFrame:
+    """Every frequent itemset of ``tx``: grouping columns, ``items``, ``k``, ``support_count``.
+
+    See ``mine_with_basket_count`` for the options.
+    """
+    return mine_with_basket_count(tx, min_support, **options)[0]
+
+
+def mine_with_basket_count(
     tx: DataFrame,
     min_support=None,
     *,
@@ -126,8 +134,12 @@ def mine_itemsets(
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
     min_count: int | None = None,
     restrict: DataFrame | None = None,
-) -> DataFrame:
-    """Every frequent itemset of ``tx``: grouping columns, ``items``, ``k``, ``support_count``.
+) -> tuple[DataFrame, int | None]:
+    """Every frequent itemset of ``tx``, and N when a single scope is mined by support.
+
+    Returns ``(itemsets, n)``: itemsets has the grouping columns, ``items``,
+    ``k`` and ``support_count``; ``n`` is the number of baskets in the scope
+    when it was counted (ungrouped, threshold from ``min_support``), else None.
 
     ``tx`` holds ``basket_id`` and ``item_col`` (non-null) plus the grouping
     columns.  N counts the baskets of ``scope`` (default: the baskets of
@@ -162,12 +174,13 @@ def mine_itemsets(
         if min_count is None:
             n = scope.select("basket_id").distinct().count()
             if n == 0:
-                return empty
+                return empty, 0
             min_count = min_count_value(n, s, min_count_floor)
         else:
             n = max(1, scope.select("basket_id").distinct().count())
-        return _fpgrowth(tx, n, min_count, max_size)
+        return _fpgrowth(tx, n, min_count, max_size), n
 
+    n = None
     # Baskets are written once: they feed level 1 and the first basket state.
     baskets = cut_lineage(build_baskets(tx, g, "item").select(*g, "basket_id", "items"), bucket_by=[*g, "basket_id"])
     if thresholds is None and min_count is None and g:
@@ -179,7 +192,7 @@ def mine_itemsets(
         # of the file just written.
         n = baskets.count() if default_scope else scope.select("basket_id").distinct().count()
         if n == 0:
-            return empty
+            return empty, 0
         min_count = min_count_value(n, s, min_count_floor)
     thr = _Threshold(g, min_count, thresholds, max_size, restrict, broadcast_rows)
 
@@ -195,7 +208,7 @@ def mine_itemsets(
     level = thr.apply(counts1, 1)
     levels = [level]
     if max_size is not None and max_size <= 1:
-        return _finish(levels, g)
+        return _finish(levels, g), n
 
     # Baskets trimmed to their frequent items form the first prefix groups:
     # the empty prefix with every frequent item of the basket.
@@ -232,7 +245,7 @@ def mine_itemsets(
             bucket_by=[*g, "basket_id"],
         )
         k += 1
-    return _finish(levels, g)
+    return _finish(levels, g), n
 
 
 def extend_groups(state: DataFrame, g: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trolley.functions.itemsets import micros_of
 from trolley.operators import headers as H
-from trolley.plans.mining import contained_itemsets, mine_itemsets
+from trolley.plans.mining import contained_itemsets, mine_with_basket_count
 from trolley.plans.oracle import CURRENT_HEADER_SQL, mining_sql
 from trolley.plans.summary_jobs import association_rules
 from trolley.session import cut_lineage
@@ -39,9 +39,9 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def learn_rules(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Frequent itemsets of the training baskets and the rules drawn from them."""
-    mined = cut_lineage(mine_itemsets(train, SUPPORT))
-    n = train.select("basket_id").distinct().count()
-    rules = cut_lineage(association_rules(mined, n, MIN_CONFIDENCE))
+    mined, n = mine_with_basket_count(train, SUPPORT)
+    mined = cut_lineage(mined)
+    rules = cut_lineage(association_rules(mined, n or 1, MIN_CONFIDENCE))
     return mined, rules
 
 

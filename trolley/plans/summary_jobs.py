@@ -11,7 +11,7 @@ from trolley.functions.itemsets import clean_name, drop_each, itemset_text, min_
 from trolley.operators import baskets as B
 from trolley.operators import support as S
 from trolley.plans.basket_jobs import FREQUENT_ITEMSETS_SQL
-from trolley.plans.mining import mine_itemsets
+from trolley.plans.mining import mine_itemsets, mine_with_basket_count
 from trolley.plans.oracle import landed_pairs, mining_sql
 from trolley.session import broadcast_if_small, cut_lineage
 from trolley.sources.tables import basket_lines, read_table
@@ -192,9 +192,8 @@ def association_rules(mined: DataFrame, basket_count: int, min_confidence: float
 
 def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules 'antecedent implies one more item' from the frequent itemsets (1%), confidence >= 0.2."""
-    tx = basket_lines(spark, data_dir)
-    n = tx.select("basket_id").distinct().count()
-    rules = association_rules(_mined(spark, data_dir), n)
+    mined, n = mine_with_basket_count(basket_lines(spark, data_dir), SUPPORT)
+    rules = association_rules(cut_lineage(mined), n)
     return rules.select(
         itemset_text(F.col("antecedent_items")).alias("antecedent"), "consequent", "support_count", "confidence", "lift"
     )
@@ -222,10 +221,10 @@ def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     Mines once at the lowest support; each higher support's result is the
     subset with support above its own minimum count.
     """
-    tx = basket_lines(spark, data_dir)
-    n = tx.select("basket_id").distinct().count()
     lowest = min(Decimal(s) for s in SWEEP_SUPPORTS)
-    mined = mine_itemsets(tx, lowest)
+    mined, n = mine_with_basket_count(basket_lines(spark, data_dir), lowest)
+    if not n:
+        return mined.sparkSession.createDataFrame([], "min_support decimal(10,4), min_count bigint, k int, itemsets bigint")
     grid = F.array(
         *[F.struct(F.lit(Decimal(s)).cast("decimal(10,4)").alias("min_support"), F.lit(min_count_value(n, s)).cast("long").alias("min_count")) for s in SWEEP_SUPPORTS]
     )
