@@ -19,9 +19,9 @@ from trolley.session import cut_lineage
 def pair_cells(rows: DataFrame, key: str, member: Column, block_rows: int = 2000) -> DataFrame:
     """Deal the rows of every key that has two or more to cells of at most about ``2 * block_rows`` rows.
 
-    Adds ``cell``, and ``part`` (0 or 1).  Any two rows of a key are to be compared in one cell only: rows of
-    the same block in the cell that holds part 0 alone, rows of different blocks in the cell where their parts
-    differ.  ``member`` decides the block of a row.  Keys with a single row are left out.
+    Adds ``cell`` and ``part``.  Any two rows of a key meet in a cell.  Where each pair must count once, compare rows
+    of part 0 with each other, and rows of part 1 with those of part 2.  ``member`` decides the block of a row.  Keys
+    with a single row are left out.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / F.lit(block_rows)).cast("int")
@@ -30,7 +30,7 @@ def pair_cells(rows: DataFrame, key: str, member: Column, block_rows: int = 2000
         .withColumn("_mine", F.pmod(F.xxhash64(member, F.lit("block")), blocks).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("cell", F.xxhash64(key, F.least("_mine", "_other"), F.greatest("_mine", "_other")))
-        .withColumn("part", (F.col("_mine") > F.col("_other")).cast("int"))
+        .withColumn("part", F.when(F.col("_mine") == F.col("_other"), 0).when(F.col("_mine") < F.col("_other"), 1).otherwise(2))
         .drop("_n", "_mine", "_other")
     )
 
