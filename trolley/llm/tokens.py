@@ -15,6 +15,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import SparkFiles
@@ -25,6 +26,8 @@ from trolley.session import ensure_checkpoint_dir
 
 # How byte-level vocabularies of this kind split text into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes of text, or tokens, that are worked on at once.
+PART_SIZE = 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -116,6 +119,13 @@ def spans(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return flat[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def in_parts(column: pa.Array, sizes: np.ndarray, most: int, convert) -> pa.Array:
+    """Convert a column a few rows at a time, so that the sizes of a part add up to about ``most``."""
+    parts = np.cumsum(sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(column)]
+    return pa.concat_arrays([convert(column.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+
+
 def frequent_words(texts: DataFrame, words: int = 10_000, tracked: int = 100_000) -> list[str]:
     """The most frequent pieces between spaces in all of ``text``, each with the space before it.
 
@@ -156,7 +166,9 @@ class Encoder:
         def token_ids(texts: pa.Array) -> pa.Array:
             if not opened:
                 opened.update(table=np.load(SparkFiles.get(file), mmap_mode="r"), merge=vocabulary.merger(), split=regex.compile(WORD))
-            return encode_texts(texts, opened["table"], ids, sizes, opened["split"], special, opened["merge"])
+            convert = lambda some: encode_texts(some, opened["table"], ids, sizes, opened["split"], special, opened["merge"])
+            lengths = pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False)
+            return in_parts(texts, lengths.astype(np.int64), PART_SIZE, convert)
 
         return token_ids(text)
 
@@ -199,14 +211,17 @@ def decode(vocabulary: Vocabulary, ids: Column) -> Column:
     sizes = np.array([len(t) for t in tokens], np.int64)
     begins = np.cumsum(sizes) - sizes
 
-    @F.arrow_udf("string")
-    def texts(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null([])
+    def join_tokens(lists: pa.Array) -> pa.Array:
         flat_ids, lengths = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
         data = spans(flat, begins[flat_ids], sizes[flat_ids]).tobytes()
         ends = np.append(0, np.cumsum(sizes[flat_ids]))[np.append(0, np.cumsum(lengths, dtype=np.int64))].tolist()
         return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
 
+    @F.arrow_udf("string")
+    def texts(lists: pa.Array) -> pa.Array:
+        lists = lists.fill_null([])
+        return in_parts(lists, lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), PART_SIZE, join_tokens)
+
     return texts(ids)
 
 
