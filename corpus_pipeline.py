@@ -6,6 +6,7 @@ stage can be rerun alone and a lost executor never replays an earlier stage.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 
@@ -13,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trolley.llm.language import fit_languages
+from trolley.llm.lines import repeated_lines, without_lines
+from trolley.llm.mixing import mix_documents
 from trolley.llm.simhash import near_duplicates
+from trolley.llm.tokens import Vocabulary, encode_documents
 from trolley.session import ensure_checkpoint_dir
 
 
@@ -23,15 +27,38 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.withColumn("_language", found).where("_language.lang <> 'und'").drop("_language")
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Line deduplication: lines that repeat an earlier one go, and so do documents left with blank lines only."""
+    found = repeated_lines(docs).select(F.col("doc_id").alias("_doc"), "repeated")
+    text = without_lines(F.col("text"), F.col("repeated"))
+    kept = docs.join(found, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return kept.where("repeated is null or text rlike '[^ \\t-\\r]'").select(docs.columns)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """SimHash: of each group of near-duplicates, the document with the smallest id stays."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Mixing to target weights: each document stays as often as the mix takes it, up to three times."""
+    copies = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Byte-pair encoding: the token ids of each document, with the tokenizer file in the folder ``TOKENIZER_DIR``."""
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return encode_documents(docs, vocabulary).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language identification", keep_identified),
+    ("line deduplication", drop_repeated_lines),
     ("near duplicates", keep_one_of_near_copies),
+    ("mixing", mix_sources),
+    ("encoding", encode_texts),
 ]
 
 

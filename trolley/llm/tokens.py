@@ -27,7 +27,7 @@ from trolley.session import ensure_checkpoint_dir
 # How byte-level vocabularies of this kind split text into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text, or tokens, that are worked on at once.
-PART_SIZE = 1 << 20
+PART_SIZE = 1 << 21
 
 
 def byte_letters() -> dict[str, int]:
@@ -126,7 +126,7 @@ def in_parts(column: pa.Array, sizes: np.ndarray, most: int, convert) -> pa.Arra
     return pa.concat_arrays([convert(column.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
 
 
-def frequent_words(texts: DataFrame, words: int = 10_000, tracked: int = 100_000) -> list[str]:
+def frequent_words(texts: DataFrame, words: int = 10_000, tracked: int = 30_000) -> list[str]:
     """The most frequent pieces between spaces in all of ``text``, each with the space before it.
 
     They are counted in sketches of at most ``tracked`` pieces, so memory doesn't grow with the corpus.
