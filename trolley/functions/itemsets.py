@@ -48,9 +48,11 @@ def min_count_col(basket_count: Column, support: Column | Decimal, floor: int =
 
     ``support`` is either a decimal column or a ``Decimal``; a ``Decimal``
     literal keeps its exact scale, so no binary floating point is involved.
+    A column is taken to 18 decimals: Spark keeps all digits of a product
+    only while both precisions fit in 38 digits.
     """
-    s = support if isinstance(support, Column) else F.lit(support)
-    return F.greatest(F.lit(floor).cast("long"), F.ceil(basket_count.cast("decimal(20,0)") * s).cast("long"))
+    s = support.cast("decimal(19,18)") if isinstance(support, Column) else F.lit(support)
+    return F.greatest(F.lit(floor).cast("long"), F.ceil(basket_count.cast("decimal(18,0)") * s).cast("long"))
 
 
 def itemset_text(items: Column, sep: str = ",") -> Column:

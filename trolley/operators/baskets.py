@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trolley.functions.itemsets import binomial, itemset_text, k_subsets, min_count_col
+from trolley.functions.itemsets import binomial, itemset_text, min_count_col
 
 
 def build_baskets(tx: DataFrame, group_cols: Sequence[str] = (), item_col: str = "item_id") -> DataFrame:
@@ -97,18 +97,17 @@ def eligible_baskets(baskets: DataFrame, k) -> DataFrame:
 def basket_subsets(baskets: DataFrame, k: int, group_cols: Sequence[str] = ()) -> DataFrame:
     """Every ``k``-item subset of every basket: one row per basket and subset.
 
-    The subsets are generated inside each basket's row, so this needs no
-    shuffle; a basket of n items yields exactly C(n, k) rows.
+    Each of k chained generators adds one item that comes after those taken,
+    so this needs no shuffle, and the C(n, k) rows of a basket of n items
+    stream out without ever being held together.
     """
-    g = list(group_cols)
-    eligible = eligible_baskets(baskets, k)
-    if k == 2:
-        # Pairs by two chained generators, which stay in generated code.
-        first = eligible.select(*g, "basket_id", "items", F.posexplode("items").alias("_i", "_a"))
-        rest = F.slice(F.col("items"), F.col("_i") + 2, F.size("items") - F.col("_i") - 1)
-        pairs = first.select(*g, "basket_id", "_a", F.explode(rest).alias("_b"))
-        return pairs.select(*g, "basket_id", F.array("_a", "_b").alias("items"))
-    return eligible.select(*g, "basket_id", F.explode(k_subsets(F.col("items"), k)).alias("items"))
+    keys = [*group_cols, "basket_id"]
+    rest = F.slice("_rest", F.col("_i") + 2, F.size("_rest") - F.col("_i") - 1)
+    rows = eligible_baskets(baskets, k).select(*keys, F.slice("items", 1, 0).alias("_taken"), F.col("items").alias("_rest"))
+    for _ in range(k):
+        rows = rows.select(*keys, "_taken", "_rest", F.posexplode("_rest").alias("_i", "_item"))
+        rows = rows.select(*keys, F.concat("_taken", F.array("_item")).alias("_taken"), rest.alias("_rest"))
+    return rows.select(*keys, F.col("_taken").alias("items"))
 
 
 def basket_size_distribution(tx: DataFrame) -> DataFrame:

@@ -360,7 +360,7 @@ def level_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tx = _tx(spark, data_dir)
     mined = mine_itemsets(tx, SUPPORT).select("items", "k", "support_count")
-    kmax = mined.agg(F.max("k")).first()[0] or 0
+    kmax = mined.agg(F.max("k")).first()[0] or 1  # without frequent items, level 2 is the first without a frequent set
     levels = spark.range(2, kmax + 2).select(F.col("id").cast("int").alias("k"))
     sizes = B.build_baskets(tx).groupBy("basket_size").agg(F.count("*").alias("n"))
     per_group = mined.groupBy("k", prefix(F.col("items")).alias("p")).agg(F.count("*").alias("g"))
