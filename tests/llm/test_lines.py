@@ -51,3 +51,10 @@ def test_removal(spark):
 
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_line_of_a_document_without_id(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(None, " ".join(words)), (2, " ".join([*words[:-1], "other"])), (3, "something else")]
+    found = repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.doc_id, r.repeated) for r in found] == [(2, [0])]

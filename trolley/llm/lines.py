@@ -11,6 +11,8 @@ table of fixed size, by hash; the order decides how much is compared, never what
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,83 +24,115 @@ SHARED, OF = 4, 5
 COUNT_BITS = 12
 
 
-def split_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and the ``words`` of each line that has any, lower-cased."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_remove(F.split(F.translate(F.lower("line"), "\t\r\u000b\u000c", "    "), " "), "")
-    return lines.select("doc_id", "line_no", words.alias("words")).where(F.size("words") > 0)
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` (from 0) and ``line``, lower-cased."""
+    return docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+
+
+def words_of(line: Column) -> Column:
+    return F.array_remove(F.split(line, "[ \t\r\u000b\u000c]+"), "")
 
 
-def word_counts(lines: DataFrame) -> Column:
+def word_counts(words: DataFrame) -> Column:
     """The order of all words by how often they occur, as an array by word hash: 0 for the rarest."""
-    counted = lines.select(F.explode("words").alias("word")).groupBy(bucket(F.col("word")).alias("bucket")).count()
+    counted = words.select(F.explode("words").alias("word")).groupBy(bucket(F.xxhash64("word")).alias("bucket")).count()
     order = [0] * (1 << COUNT_BITS)
     for place, row in enumerate(sorted(counted.collect(), key=lambda r: (r["count"], r["bucket"]))):  # one row a bucket
         order[row["bucket"]] = place
-    return F.split(F.lit(",".join(map(str, order))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(map(str, order))), ",").cast("array<bigint>")
 
 
-def bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND((1 << COUNT_BITS) - 1)
+def bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit((1 << COUNT_BITS) - 1)).cast("int")
 
 
 def line_tokens(words: Column, order: Column) -> Column:
-    """Hashes of the distinct runs of five words, rare ones first; a shorter line is one token."""
-    both = F.struct(F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"), F.transform(words, lambda w: F.get(order, bucket(w))).alias("places"))
+    """Hashes of the distinct runs of five words, rare ones first; a shorter line is one token.
+
+    The upper bits of a token are the place of its rarest word in the order of words.
+    """
+    low = 63 - COUNT_BITS
+    placed = F.transform(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda h: F.shiftleft(F.get(order, bucket(h)), low).bitwiseOR(F.shiftrightunsigned(h, COUNT_BITS + 1)),
+    )
 
-    def tokens(word: Column) -> Column:
-        hashes, places = word["hashes"], word["places"]
-        token = lambda i: F.shiftleft(F.array_min(F.slice(places, i, SHINGLE_WORDS)).cast("long"), 63 - COUNT_BITS).bitwiseOR(
-            F.shiftrightunsigned(F.xxhash64(F.slice(hashes, i, SHINGLE_WORDS)), COUNT_BITS + 1)
-        )
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(1))), token)
+    def tokens(hashes: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(1))), lambda i: F.slice(hashes, i, SHINGLE_WORDS))
+        return F.transform(runs, lambda run: F.shiftleft(F.shiftright(F.array_min(run), low), low).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), COUNT_BITS + 1)))
 
     # an array of one, so that the hashes are made once for a line and not for each of its tokens
-    return F.sort_array(F.array_distinct(F.get(F.transform(F.array(both), tokens), F.lit(0))))
+    return F.sort_array(F.array_distinct(F.get(F.transform(F.array(placed), tokens), F.lit(0))))
 
 
-def matching_lines(lines: DataFrame) -> DataFrame:
-    """The lines that match an earlier one, as ``doc_id``, ``line_no`` and ``first_doc``, the document it is in.
+def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (``content``, ``earlier``) that share enough tokens, by the token ``sets`` of contents."""
+    mine = sets.select("content", F.col("tokens").alias("_mine"))
+    other = sets.select(F.col("content").alias("_content"), F.col("tokens").alias("_other"))
+    both = F.size(F.array_intersect("_mine", "_other"))
+    compared = pairs.join(mine, "content").join(other, F.col("earlier.content") == F.col("_content"))
+    return compared.where(both * (SHARED + OF) >= (F.size("_mine") + F.size("_other")) * SHARED).select("content", "earlier")
 
-    ``lines`` has ``doc_id``, ``line_no`` and ``tokens``.  Lines are in the order of document and line number; equal
-    lines are compared with others once.
+
+def earliest_matches(contents: DataFrame, token_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each content that matches an earlier one, the earliest such: ``content``, ``earlier`` (``first``, ``content``).
+
+    ``contents`` has ``content``, ``first`` (where it occurs first), ``size`` and ``prefix``; ``token_sets`` returns the
+    ``tokens`` of given contents.  Each content is compared with the earliest that shares a token of its prefix.  If
+    they match, no other can be earlier; so a group of near copies costs one comparison each.  Only the contents left
+    over are compared with all that share a token.
     """
-    lines = cut_lineage(lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("content"), "tokens"))
-    at = F.struct("doc_id", "line_no")
-    first = cut_lineage(lines.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("copies")))
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
-    listed = lines.select("content", size.alias("size"), F.posexplode(prefix).alias("place", "token"))
-    # a token that only one content has links nothing; most tokens are such
-    shared = listed.groupBy("token").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("token")
-    listed = cut_lineage(listed.join(shared, "token", "left_semi").distinct())
-    compared = lines.join(listed.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.first("tokens").alias("tokens"))
-    rows = cut_lineage(listed.join(compared, "content").join(first.select("content", "first"), "content"))
-
-    mine, other = rows.alias("a"), rows.alias("b")
-    both = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    listed = contents.select("content", "size", F.posexplode("prefix").alias("place", "token"))
+    shared = listed.groupBy("token").count().where("count > 1").select("token")  # most tokens are in one content only
+    rows = cut_lineage(listed.join(shared, "token", "left_semi").join(contents.select("content", "first"), "content"))
+    sets = cut_lineage(token_sets(rows.select("content", "first").distinct()))
+
+    heads = rows.groupBy("token").agg(F.min(F.struct("first", "content")).alias("earlier"))
+    nearest = rows.join(heads, "token").where("earlier.first < first").groupBy("content").agg(F.min("earlier").alias("earlier"))
+    nearest = cut_lineage(nearest)
+    found = cut_lineage(matching(nearest, sets))
+
+    open_rows = rows.join(nearest.join(found, "content", "left_anti"), "content", "left_semi")
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * SHARED / (SHARED + OF))
     may_match = (
         (F.col("a.token") == F.col("b.token")) & (F.col("b.first") < F.col("a.first"))
         & (F.col("a.size") * OF >= F.col("b.size") * SHARED) & (F.col("b.size") * OF >= F.col("a.size") * SHARED)
         & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed)
     )
-    matches = mine.join(other, may_match & (both >= needed)).groupBy("a.content").agg(F.min("b.first").alias("earlier"))
-    repeated = first.join(matches, "content", "left").where("copies > 1 or earlier is not null")
-    found = lines.select("doc_id", "line_no", "content").join(repeated, "content").where((at > F.col("first")) | F.col("earlier").isNotNull())
-    return found.select("doc_id", "line_no", F.coalesce("earlier", "first")["doc_id"].alias("first_doc"))
+    pairs = open_rows.alias("a").join(rows.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier")).distinct()
+    return found.unionByName(matching(pairs, sets).groupBy("content").agg(F.min("earlier").alias("earlier")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document the numbers of its lines that repeat an earlier line of any document, from 0.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``repeated`` (sorted line numbers) and ``first_docs`` (the
-    documents where those lines come first), only for documents that have such lines.  Blank lines never match.  Rows
-    that repeat a document's id and text hold the same lines, which don't count as repeats of each other.
+    documents where those lines come first), only for documents that have such lines.  Lines are in the order of
+    document and line number.  Blank lines never match.  Rows that repeat a document's id and text hold the same lines,
+    which don't count as repeats of each other.
     """
-    words = split_lines(docs)
-    lines = words.select("doc_id", "line_no", line_tokens(F.col("words"), word_counts(words)).alias("tokens"))
-    found = matching_lines(lines).groupBy("doc_id")
+    words = text_lines(docs).select("doc_id", "line_no", words_of(F.col("line")).alias("words")).where(F.size("words") > 0)
+    order = word_counts(words)
+    size = F.size("tokens")
+    prefix = F.slice("tokens", 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
+    lines = words.select("doc_id", "line_no", line_tokens(F.col("words"), order).alias("tokens"))
+    lines = cut_lineage(lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("content"), size.alias("size"), prefix.alias("prefix")))
+    at = F.struct("doc_id", "line_no")
+    contents = cut_lineage(
+        lines.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    )
+
+    def token_sets(wanted: DataFrame) -> DataFrame:
+        """Tokens of contents, made again from the line where each occurs first: all of them would fill the disk."""
+        wanted = wanted.select("content", F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line_no"))
+        texts = text_lines(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line_no") == F.col("_line_no")))
+        made = texts.select("content", line_tokens(words_of(F.col("line")), order).alias("tokens"))
+        return made.where(F.xxhash64("tokens") == F.col("content")).dropDuplicates(["content"])
+
+    earlier = earliest_matches(contents, token_sets)
+    repeated = contents.select("content", "first", "copies").join(earlier, "content", "left").where("copies > 1 or earlier is not null")
+    found = lines.select("doc_id", "line_no", "content").join(repeated, "content").where((at > F.col("first")) | F.col("earlier").isNotNull())
+    found = found.select("doc_id", "line_no", F.coalesce("earlier.first", "first")["doc_id"].alias("first_doc")).groupBy("doc_id")
     return found.agg(F.sort_array(F.collect_set("line_no")).alias("repeated"), F.sort_array(F.collect_set("first_doc")).alias("first_docs"))
 
 
