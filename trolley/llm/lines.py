@@ -26,7 +26,13 @@ COUNT_BITS = 12
 
 def text_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0) and ``line``, lower-cased."""
-    return docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+    # the outer form, as for the inner one Spark adds a filter that splits the text once more
+    return docs.select("doc_id", F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("line_no", "line")).where("line_no is not null")
+
+
+def place(at: Column) -> Column:
+    """Document and line number of ``at``, which also holds a hash of the line."""
+    return F.struct(at["doc_id"].alias("doc_id"), at["line_no"].alias("line_no"))
 
 
 def words_of(line: Column) -> Column:
@@ -35,7 +41,7 @@ def words_of(line: Column) -> Column:
 
 def word_counts(words: DataFrame) -> Column:
     """The order of all words by how often they occur, as an array by word hash: 0 for the rarest."""
-    counted = words.select(F.explode("words").alias("word")).groupBy(bucket(F.xxhash64("word")).alias("bucket")).count()
+    counted = words.select(F.explode_outer("words").alias("word")).groupBy(bucket(F.xxhash64("word")).alias("bucket")).count()
     order = [0] * (1 << COUNT_BITS)
     for place, row in enumerate(sorted(counted.collect(), key=lambda r: (r["count"], r["bucket"]))):  # one row a bucket
         order[row["bucket"]] = place
@@ -88,14 +94,14 @@ def earliest_matches(contents: DataFrame, token_sets: Callable[[DataFrame], Data
     sets = cut_lineage(token_sets(rows.select("content", "first").distinct()))
 
     heads = rows.groupBy("token").agg(F.min(F.struct("first", "content")).alias("earlier"))
-    nearest = rows.join(heads, "token").where("earlier.first < first").groupBy("content").agg(F.min("earlier").alias("earlier"))
+    nearest = rows.join(heads, "token").where(place(F.col("earlier.first")) < place(F.col("first"))).groupBy("content").agg(F.min("earlier").alias("earlier"))
     nearest = cut_lineage(nearest)
     found = cut_lineage(matching(nearest, sets))
 
     open_rows = rows.join(nearest.join(found, "content", "left_anti"), "content", "left_semi")
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * SHARED / (SHARED + OF))
     may_match = (
-        (F.col("a.token") == F.col("b.token")) & (F.col("b.first") < F.col("a.first"))
+        (F.col("a.token") == F.col("b.token")) & (place(F.col("b.first")) < place(F.col("a.first")))
         & (F.col("a.size") * OF >= F.col("b.size") * SHARED) & (F.col("b.size") * OF >= F.col("a.size") * SHARED)
         & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed)
     )
@@ -111,27 +117,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     document and line number.  Blank lines never match.  Rows that repeat a document's id and text hold the same lines,
     which don't count as repeats of each other.
     """
-    words = text_lines(docs).select("doc_id", "line_no", words_of(F.col("line")).alias("words")).where(F.size("words") > 0)
+    line_hash = F.xxhash64("line").alias("line_hash")
+    words = text_lines(docs).select("doc_id", "line_no", line_hash, words_of(F.col("line")).alias("words"))
     order = word_counts(words)
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
-    lines = words.select("doc_id", "line_no", line_tokens(F.col("words"), order).alias("tokens"))
-    lines = cut_lineage(lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("content"), size.alias("size"), prefix.alias("prefix")))
-    at = F.struct("doc_id", "line_no")
+    tokens = F.when(F.size("words") > 0, line_tokens(F.col("words"), order))
+    lines = words.select("doc_id", "line_no", "line_hash", tokens.alias("tokens"))
+    lines = cut_lineage(lines.select("doc_id", "line_no", "line_hash", F.xxhash64("tokens").alias("content"), size.alias("size"), prefix.alias("prefix")))
+    lines = lines.where("size > 0")  # of the written table: before, the filter would make the tokens twice
+    at = F.struct("doc_id", "line_no", "line_hash")
     contents = cut_lineage(
         lines.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     )
 
     def token_sets(wanted: DataFrame) -> DataFrame:
         """Tokens of contents, made again from the line where each occurs first: all of them would fill the disk."""
-        wanted = wanted.select("content", F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line_no"))
-        texts = text_lines(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line_no") == F.col("_line_no")))
-        made = texts.select("content", line_tokens(words_of(F.col("line")), order).alias("tokens"))
-        return made.where(F.xxhash64("tokens") == F.col("content")).dropDuplicates(["content"])
+        first = F.col("first")
+        here = F.col("doc_id").eqNullSafe(first["doc_id"]) & (F.col("line_no") == first["line_no"]) & (F.col("line_hash") == first["line_hash"])
+        texts = text_lines(docs).select("*", line_hash).join(wanted, here).select("content", "line").dropDuplicates(["content"])
+        return texts.select("content", line_tokens(words_of(F.col("line")), order).alias("tokens"))
 
     earlier = earliest_matches(contents, token_sets)
     repeated = contents.select("content", "first", "copies").join(earlier, "content", "left").where("copies > 1 or earlier is not null")
-    found = lines.select("doc_id", "line_no", "content").join(repeated, "content").where((at > F.col("first")) | F.col("earlier").isNotNull())
+    found = lines.select("doc_id", "line_no", "content").join(repeated, "content").where((F.struct("doc_id", "line_no") > place(F.col("first"))) | F.col("earlier").isNotNull())
     found = found.select("doc_id", "line_no", F.coalesce("earlier.first", "first")["doc_id"].alias("first_doc")).groupBy("doc_id")
     return found.agg(F.sort_array(F.collect_set("line_no")).alias("repeated"), F.sort_array(F.collect_set("first_doc")).alias("first_docs"))
 
