@@ -57,3 +57,20 @@ def test_sampled_itemsets_bounds(spark, sf):
     for itemset, frac in got.items():
         assert itemset in exact and exact[itemset] >= 0.015
         assert abs(frac - exact[itemset]) <= 0.005
+
+
+def test_bounds_hold_for_full_sketches(spark):
+    baskets = spark.range(1_300_000).selectExpr("id as basket_id", "id % 2 as item_id")
+    total = baskets.agg(A.estimated_baskets(A.BASKET_COUNT_BITS)).first()[0]
+    assert abs(total - 1_300_000) <= 0.02 * 1_300_000
+    for row in A.estimate_item_support(baskets).collect():
+        assert abs(row.support_estimate - 650_000) <= 0.05 * 650_000
+    assert baskets.limit(0).agg(A.estimated_baskets(A.BASKET_COUNT_BITS)).first()[0] == 0
+
+
+def test_sample_leaves_baskets_out(spark):
+    # Item 1 is in every basket, item 2 in every fourth.
+    tx = spark.range(200_000).selectExpr("id as basket_id", "explode(if(id % 4 = 0, array(1L, 2L), array(1L))) as item_id")
+    got = {r.itemset: r.support_fraction for r in A.sampled_itemsets(tx, 0.02, 0.005).collect()}
+    assert set(got) == {"1", "2", "1,2"} and got["1"] == 1
+    assert 0 < abs(got["2"] - 0.25) <= 0.005

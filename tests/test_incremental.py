@@ -37,3 +37,13 @@ def test_rerun_changes_nothing(spark, tmp_path):
     first = rows_of(refresh(spark, lines, store))
     again = rows_of(refresh(spark, lines, store))
     assert first == again == rows_of(frequent_itemsets(lines, 0.01))
+
+
+def test_result_can_become_empty(spark, tmp_path):
+    rows = [(1, 7, 0), (2, 7, 0)] + [(i, i, 1) for i in range(10, 400)]
+    lines = spark.createDataFrame(rows, "basket_id long, item_id long, day int").selectExpr(
+        "basket_id", "item_id", "timestamp_seconds(day * 86400 + 3600) as loaded_at"
+    )
+    store = str(tmp_path / "store")
+    assert rows_of(refresh(spark, lines, store, until_day=0, refresh_every=1)) == [("7", 1, 2)]
+    assert rows_of(refresh(spark, lines, store, refresh_every=1)) == []

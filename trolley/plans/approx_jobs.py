@@ -1,9 +1,9 @@
 """Fast approximate counts and sampled mining, with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``): each
-task keeps a fixed-size sketch per group and only sketches are shuffled, so
-the cost is one scan with no exchange of the (basket, item) pairs.  Repeated
-rows hash to the same register and never inflate an estimate.
+Distinct counts use theta sketches: each task keeps a sketch of bounded size per
+group and only sketches are shuffled, so the cost is one scan with no exchange
+of the (basket, item) pairs.  A sketch counts exactly until it is full, and
+repeated rows never inflate an estimate.
 """
 
 from __future__ import annotations
@@ -11,50 +11,34 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trolley.functions.itemsets import itemset_text
 from trolley.plans.mining import mine_itemsets
-from trolley.session import broadcast_if_small, cut_lineage
 from trolley.sources.tables import basket_lines
 
-# Relative standard deviation of the sketches.  One global count affords a
-# large sketch (0.2%, 2^19 registers), keeping a 2% bound at ten standard
-# deviations.  Per-item sketches use 1%: 2^14 registers (about 13 KB) per
-# item and task, with the 5% bound at six standard deviations; below about
-# ten thousand baskets per item the sketch counts almost exactly.
-BASKET_COUNT_RSD = 0.002
-ITEM_SUPPORT_RSD = 0.01
+# Sketch sizes, as powers of two.  A full sketch of 2^n entries errs by about
+# 2^(-n/2): 0.2% for the one global count, 0.8% for each item.
+BASKET_COUNT_BITS = 18
+ITEM_SUPPORT_BITS = 14
 TOP_ITEMS = 50
-# Items estimated in at most this many baskets are counted exactly.
-EXACT_BELOW = 200
+
+
+def estimated_baskets(bits: int) -> Column:
+    """Estimated number of distinct basket ids, by a sketch of 2^bits entries; 0 without rows."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("basket_id", bits)), F.lit(0)).cast("double")
 
 
 def approx_basket_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct baskets."""
     tx = basket_lines(spark, data_dir)
-    return tx.agg(F.approx_count_distinct("basket_id", BASKET_COUNT_RSD).cast("double").alias("basket_count_estimate"))
+    return tx.agg(estimated_baskets(BASKET_COUNT_BITS).alias("basket_count_estimate"))
 
 
 def estimate_item_support(tx: DataFrame) -> DataFrame:
-    """Estimated number of baskets holding each item: ``item_id, support_estimate``.
-
-    A sketch errs by whole baskets when two basket ids share a register, which
-    is a large relative error for an item seen in a handful of baskets.  Items
-    whose sketch estimate is at most ``EXACT_BELOW`` are therefore recounted
-    exactly; their rows are few by definition, so the recount shuffles little.
-    """
-    est = cut_lineage(
-        tx.groupBy("item_id").agg(F.approx_count_distinct("basket_id", ITEM_SUPPORT_RSD).cast("double").alias("_sketch"))
-    )
-    small, _ = broadcast_if_small(est.where(F.col("_sketch") <= EXACT_BELOW).select("item_id"))
-    exact = tx.join(small, "item_id", "left_semi").groupBy("item_id").agg(
-        F.count_distinct("basket_id").cast("double").alias("_exact")
-    )
-    return est.join(exact, "item_id", "left").select(
-        "item_id", F.coalesce("_exact", "_sketch").alias("support_estimate")
-    )
+    """Estimated number of baskets holding each item: ``item_id, support_estimate``."""
+    return tx.groupBy("item_id").agg(estimated_baskets(ITEM_SUPPORT_BITS).alias("support_estimate"))
 
 
 def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +67,18 @@ def sampled_itemsets(tx: DataFrame, support: float, error: float) -> DataFrame:
     or out with all its items.  With n sampled baskets from ``sample_size``,
     every estimate is within ``error`` of the exact fraction (with overwhelming
     probability), so sets with exact support >= support + error are returned
-    and sets below support - error are not.  When the data has no more
-    baskets than needed the sample is the whole data and the result is exact.
+    and sets below support - error are not.  As baskets are drawn without
+    replacement, a share n0 / (n0 + N) of N baskets is as good as n0 draws.
     """
     n_all = tx.select("basket_id").distinct().count()
     need = sample_size(error)
     if n_all == 0:
         return tx.sparkSession.createDataFrame([], "itemset string, k int, support_fraction double")
-    fraction = min(1.0, need / n_all)
-    if fraction < 1.0:
-        cut = int(fraction * (1 << 32))
-        tx = tx.where(F.pmod(F.xxhash64("basket_id"), F.lit(1 << 32)) < F.lit(cut))
+    cut = math.ceil(need / (need + n_all) * (1 << 32))
+    tx = tx.where(F.pmod(F.xxhash64("basket_id"), F.lit(1 << 32)) < F.lit(cut))
     n_sample = tx.select("basket_id").distinct().count()
+    if n_sample == 0:
+        return tx.sparkSession.createDataFrame([], "itemset string, k int, support_fraction double")
     mined = mine_itemsets(tx, Decimal(str(support)))
     return mined.select(
         itemset_text(F.col("items")).alias("itemset"),

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ from trolley.functions.itemsets import MICROS_PER_DAY, itemset_text, min_count_c
 from trolley.session import broadcast_if_small, cut_lineage
 
 SUPPORT = Decimal("0.01")
+# A set seen in one basket only is never stored, so the first loads stay small.
+MIN_BASKETS = 2
 
 
 def _load_day(ts: F.Column) -> F.Column:
@@ -104,7 +107,7 @@ def itemsets_after_each_load(lines: DataFrame, days: list[int], support=SUPPORT)
         .groupBy(load_days["day"])
         .agg(F.coalesce(F.sum("new"), F.lit(0)).alias("basket_count"))
     )
-    thresholds = cut_lineage(n_by_day.select("day", min_count_col(F.col("basket_count"), s).alias("m")))
+    thresholds = cut_lineage(n_by_day.select("day", min_count_col(F.col("basket_count"), s, MIN_BASKETS).alias("m")))
 
     counts1 = pairs.groupBy("item_id", "day").agg(F.count("*").alias("n")).select(
         F.array().cast(T.ArrayType(T.LongType())).alias("prefix"), F.col("item_id").alias("last"), "day", "n"
@@ -156,11 +159,6 @@ def refresh(
     results come from one pass over the lines.  Every processed load is then
     recorded as completed.  Returns the stored result after the last
     completed load: ``itemset, k, support_count``.
-
-    Early loads see few baskets, so their minimum count is tiny and their
-    result can hold every subset of every basket; refreshing after each such
-    load is exponential.  Refreshing at coarser points avoids that while the
-    final result is the same.
     """
     base = store.rstrip("/")
     results, completed = f"{base}/results", f"{base}/completed"
@@ -185,8 +183,9 @@ def refresh(
         last_done = pending[-1]
     if last_done is None:
         return spark.createDataFrame([], "itemset string, k int, support_count bigint")
-    latest = spark.read.parquet(results).agg(F.max("day")).first()[0]
-    return spark.read.parquet(results).where(F.col("day") == latest).select("itemset", "k", "support_count")
+    # A load after which nothing is frequent has no rows.
+    stored = spark.read.schema("itemset string, k int, support_count bigint, day int").parquet(results)
+    return stored.where(F.col("day") == last_done).select("itemset", "k", "support_count")
 
 
 def _record(marks: DataFrame, completed: str) -> None:
@@ -198,7 +197,9 @@ def _record(marks: DataFrame, completed: str) -> None:
 def _recorded_days(spark: SparkSession, completed: str) -> list[int]:
     try:
         return [r[0] for r in spark.read.parquet(completed).select("day").distinct().collect()]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -218,5 +219,5 @@ def incremental_itemset_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
     lines = read_table(spark, data_dir, "basket_items", ["basket_id", "item_id", "loaded_at"])
     store = table_path(spark, f"itemset_refresh/{uuid.uuid4().hex}")
-    refresh(spark, lines, store, until_day=micros_of(2026, 6, 30) // MICROS_PER_DAY)
-    return refresh(spark, lines, store)
+    refresh(spark, lines, store, until_day=micros_of(2026, 6, 30) // MICROS_PER_DAY, refresh_every=1)
+    return refresh(spark, lines, store, refresh_every=1)
