@@ -118,14 +118,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     which don't count as repeats of each other.
     """
     line_hash = F.xxhash64("line").alias("line_hash")
-    words = text_lines(docs).select("doc_id", "line_no", line_hash, words_of(F.col("line")).alias("words"))
+    filled = text_lines(docs).where(F.col("line").rlike("[^ \\t\\r\\u000b\\u000c]"))
+    words = filled.select("doc_id", "line_no", line_hash, words_of(F.col("line")).alias("words"))
     order = word_counts(words)
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
-    tokens = F.when(F.size("words") > 0, line_tokens(F.col("words"), order))
-    lines = words.select("doc_id", "line_no", "line_hash", tokens.alias("tokens"))
+    lines = words.select("doc_id", "line_no", "line_hash", line_tokens(F.col("words"), order).alias("tokens"))
     lines = cut_lineage(lines.select("doc_id", "line_no", "line_hash", F.xxhash64("tokens").alias("content"), size.alias("size"), prefix.alias("prefix")))
-    lines = lines.where("size > 0")  # of the written table: before, the filter would make the tokens twice
     at = F.struct("doc_id", "line_no", "line_hash")
     contents = cut_lineage(
         lines.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
