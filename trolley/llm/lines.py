@@ -121,10 +121,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     filled = text_lines(docs).where(F.col("line").rlike("[^ \\t\\r\\u000b\\u000c]"))
     words = filled.select("doc_id", "line_no", line_hash, words_of(F.col("line")).alias("words"))
     order = word_counts(words)
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
-    lines = words.select("doc_id", "line_no", "line_hash", line_tokens(F.col("words"), order).alias("tokens"))
-    lines = cut_lineage(lines.select("doc_id", "line_no", "line_hash", F.xxhash64("tokens").alias("content"), size.alias("size"), prefix.alias("prefix")))
+
+    def summary(tokens: Column) -> Column:
+        size = F.size(tokens)
+        prefix = F.slice(tokens, 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
+        return F.struct(F.xxhash64(tokens).alias("content"), size.alias("size"), prefix.alias("prefix"))
+
+    # a generator makes the tokens once; as plain columns, each of the three would make them again
+    made = F.inline_outer(F.transform(F.array(line_tokens(F.col("words"), order)), summary))
+    lines = cut_lineage(words.select("doc_id", "line_no", "line_hash", made))
     at = F.struct("doc_id", "line_no", "line_hash")
     contents = cut_lineage(
         lines.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
