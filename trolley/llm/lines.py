@@ -127,7 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         prefix = F.slice(tokens, 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
         return F.struct(F.xxhash64(tokens).alias("content"), size.alias("size"), prefix.alias("prefix"))
 
-    # a generator makes the tokens once; as plain columns, each of the three would make them again
+    # a generator makes the tokens once for all three columns
     made = F.inline_outer(F.transform(F.array(line_tokens(F.col("words"), order)), summary))
     lines = cut_lineage(words.select("doc_id", "line_no", "line_hash", made))
     at = F.struct("doc_id", "line_no", "line_hash")
