@@ -5,7 +5,7 @@ least 0.8 of their tokens.  With the tokens of every line in one order, rare one
 token among their first fifth.  Only those prefixes are joined, and only pairs that can still match by their sizes and
 by where the token stands are compared.
 
-A run of words is at most as frequent as its rarest word, so the counts of words give the order.  They are kept in a
+A run of words is at most as frequent as its first word, so the counts of words give the order.  They are kept in a
 table of fixed size, by hash; the order decides how much is compared, never what is found.
 """
 
@@ -24,10 +24,18 @@ SHARED, OF = 4, 5
 COUNT_BITS = 12
 
 
+def plain(text: Column) -> Column:
+    """The text in lower case, with spaces for all white space but line ends: splitting at one character is quickest."""
+    text = F.lower(text)
+    for other in "\t\r\v\f":
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return text
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``line``, lower-cased."""
+    """``doc_id``, ``line_no`` (from 0) and ``line``, in plain form."""
     # the outer form, as for the inner one Spark adds a filter that splits the text once more
-    return docs.select("doc_id", F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("line_no", "line")).where("line_no is not null")
+    return docs.select("doc_id", F.posexplode_outer(F.split(plain(F.col("text")), "\n")).alias("line_no", "line")).where("line_no is not null")
 
 
 def place(at: Column) -> Column:
@@ -36,12 +44,14 @@ def place(at: Column) -> Column:
 
 
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(line, "[ \t\r\u000b\u000c]+"), "")
+    return F.array_remove(F.split(line, " "), "")
 
 
-def word_counts(words: DataFrame) -> Column:
+def word_order(docs: DataFrame) -> Column:
     """The order of all words by how often they occur, as an array by word hash: 0 for the rarest."""
-    counted = words.select(F.explode_outer("words").alias("word")).groupBy(bucket(F.xxhash64("word")).alias("bucket")).count()
+    text = F.replace(plain(F.col("text")), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode_outer(F.split(text, " ")).alias("word"))
+    counted = words.groupBy(bucket(F.xxhash64("word")).alias("bucket")).count()
     order = [0] * (1 << COUNT_BITS)
     for place, row in enumerate(sorted(counted.collect(), key=lambda r: (r["count"], r["bucket"]))):  # one row a bucket
         order[row["bucket"]] = place
@@ -55,20 +65,20 @@ def bucket(word_hash: Column) -> Column:
 def line_tokens(words: Column, order: Column) -> Column:
     """Hashes of the distinct runs of five words, rare ones first; a shorter line is one token.
 
-    The upper bits of a token are the place of its rarest word in the order of words.
+    The upper bits of a token are the place of its first word in the order of words.
     """
-    low = 63 - COUNT_BITS
-    placed = F.transform(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        lambda h: F.shiftleft(F.get(order, bucket(h)), low).bitwiseOR(F.shiftrightunsigned(h, COUNT_BITS + 1)),
-    )
 
     def tokens(hashes: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(1))), lambda i: F.slice(hashes, i, SHINGLE_WORDS))
-        return F.transform(runs, lambda run: F.shiftleft(F.shiftright(F.array_min(run), low), low).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), COUNT_BITS + 1)))
+        def token(i: Column) -> Column:
+            run = F.xxhash64(*[F.get(hashes, i + n) for n in range(SHINGLE_WORDS)])
+            place = F.shiftleft(F.get(order, bucket(F.get(hashes, i))), 63 - COUNT_BITS)
+            return F.coalesce(place.bitwiseOR(F.shiftrightunsigned(run, COUNT_BITS + 1)), F.lit(0))  # arrays without nulls sort faster
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - SHINGLE_WORDS, F.lit(0))), token)
 
     # an array of one, so that the hashes are made once for a line and not for each of its tokens
-    return F.sort_array(F.array_distinct(F.get(F.transform(F.array(placed), tokens), F.lit(0))))
+    made = F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), tokens)
+    return F.sort_array(F.array_distinct(F.flatten(made)))
 
 
 def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,9 +128,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     which don't count as repeats of each other.
     """
     line_hash = F.xxhash64("line").alias("line_hash")
-    filled = text_lines(docs).where(F.col("line").rlike("[^ \\t\\r\\u000b\\u000c]"))
+    filled = text_lines(docs).where(F.trim("line") != "")
     words = filled.select("doc_id", "line_no", line_hash, words_of(F.col("line")).alias("words"))
-    order = word_counts(words)
+    order = word_order(docs)
 
     def summary(tokens: Column) -> Column:
         size = F.size(tokens)
