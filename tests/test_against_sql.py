@@ -10,6 +10,7 @@ from conftest import rows_of, sf_dir, sql_rows
 
 CASES = [
     ("basket_jobs", "frequent_itemsets", "FREQUENT_ITEMSETS_SQL"),
+    ("basket_jobs", "frequent_itemsets_fpgrowth_check", "FREQUENT_ITEMSETS_SQL"),
     ("basket_jobs", "build_baskets", "BUILD_BASKETS_SQL"),
     ("basket_jobs", "item_support", "ITEM_SUPPORT_SQL"),
     ("basket_jobs", "basket_count", "BASKET_COUNT_SQL"),

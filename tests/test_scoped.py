@@ -9,6 +9,7 @@ from trolley.plans import scoped_jobs as J
 
 CASES = [
     ("frequent_itemsets_per_store", "FREQUENT_ITEMSETS_PER_STORE_SQL"),
+    ("closed_itemsets_per_store", "CLOSED_ITEMSETS_PER_STORE_SQL"),
     ("frequent_itemsets_per_month", "FREQUENT_ITEMSETS_PER_MONTH_SQL"),
     ("frequent_itemsets_by_channel", "FREQUENT_ITEMSETS_BY_CHANNEL_SQL"),
     ("frequent_itemsets_paid_baskets", "FREQUENT_ITEMSETS_PAID_BASKETS_SQL"),

@@ -25,3 +25,17 @@ def test_matches_sql(spark, name, sql, sf):
     want = sql_rows(getattr(J, sql), sf)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_top_itemsets_of_one_wide_basket(spark):
+    """25 items make 2^25 sets, all in one basket: they rank by text alone."""
+    tx = spark.createDataFrame([(1, i) for i in range(1, 26)], "basket_id long, item_id long")
+    found = [(r.rank, r.itemset, r.k, r.support_count) for r in J.top_itemsets(tx).orderBy("rank").collect()]
+    # After a set's text comes its first extension in text order, and so on: a walk in text order.
+    order, want = [[i] for i in sorted(range(1, 26), key=str, reverse=True)], []
+    while len(want) < 100:
+        items = order.pop()
+        if len(items) > 1:
+            want.append((len(want) + 1, ",".join(map(str, items)), len(items), 1))
+        order += [[*items, i] for i in sorted(range(items[-1] + 1, 26), key=str, reverse=True)]
+    assert found == want

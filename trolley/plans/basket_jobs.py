@@ -25,7 +25,7 @@ from trolley.operators import candidates as C
 from trolley.operators import support as S
 from trolley.plans.mining import as_itemset_rows, mine_itemsets
 from trolley.plans.oracle import landed_itemsets_sql, landed_pairs, mining_sql, single_threshold
-from trolley.session import broadcast_if_small, table_path, write_table
+from trolley.session import broadcast_if_small, cut_lineage, table_path, write_table
 from trolley.sources.tables import basket_lines, order_lines
 
 SUPPORT = Decimal("0.01")
@@ -59,6 +59,17 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(result, "frequent_itemsets")
 
 
+def frequent_itemsets_fpgrowth_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same itemsets mined again by FP-growth; an error if the two methods differ in any row."""
+    from trolley.plans.mining import frequent_itemsets as mine
+
+    tx = _tx(spark, data_dir)
+    first, second = (cut_lineage(mine(tx, SUPPORT, method=method)) for method in ("levelwise", "fpgrowth"))
+    if not first.exceptAll(second).unionByName(second.exceptAll(first)).isEmpty():
+        raise RuntimeError("level-wise mining and FP-growth found different itemsets")
+    return second
+
+
 FREQUENT_ITEMSETS_SQL = landed_itemsets_sql("0.01")
 
 

@@ -25,10 +25,9 @@
    the only exchange per level is the (partially aggregated) count.
 
 Each level's basket state is written to the reliable checkpoint folder, which
-cuts the lineage: a lost executor replays one level, not the whole loop.  The
-per-level frequent sets are not stored separately; each is a cheap aggregate
-over the written state before it, computed inside the job that writes the
-next state and again when the result is read.
+cuts the lineage: a lost executor replays one level, not the whole loop.  Each
+level's frequent sets are written there too, so they are counted once: the
+next state and every reader of the result use the written rows.
 
 Grouping columns mine independent scopes in one pass: every key, count and
 threshold includes them, so a store's result never depends on another's.
@@ -196,16 +195,13 @@ def mine_with_basket_count(
         min_count = min_count_value(n, s, min_count_floor)
     thr = _Threshold(g, min_count, thresholds, max_size, restrict, broadcast_rows)
 
-    # Level tables stay lazy: each is computed inside the job that writes the
-    # next basket state, where adaptive execution broadcasts it only after
-    # measuring its size, and once more when the caller reads the result.
     counts1 = (
         baskets.select(*g, F.explode("items").alias("item"))
         .groupBy(*g, "item")
         .agg(F.count("*").alias("support_count"))
         .select(*g, F.array("item").alias("items"), "support_count")
     )
-    level = thr.apply(counts1, 1)
+    level = cut_lineage(thr.apply(counts1, 1))
     levels = [level]
     if max_size is not None and max_size <= 1:
         return _finish(levels, g), n
@@ -232,9 +228,9 @@ def mine_with_basket_count(
             .agg(F.count("*").alias("support_count"))
             .select(*g, F.concat("prefix", F.array("last")).alias("items"), "support_count")
         )
-        level = thr.apply(counts, k)
+        level = cut_lineage(thr.apply(counts, k))
         levels.append(level)
-        if max_size is not None and k == max_size:
+        if k == max_size or level.isEmpty():
             break
         found = level.select(*g, prefix(F.col("items")).alias("prefix"), last_item(F.col("items")).alias("last"))
         state = cut_lineage(
@@ -265,7 +261,7 @@ def extend_groups(state: DataFrame, g: Sequence[str] = ()) -> DataFrame:
 
 
 def _finish(levels: list[DataFrame], g: list[str]) -> DataFrame:
-    """The union of all levels, read from the written basket states when the caller acts."""
+    """The union of all written levels."""
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)

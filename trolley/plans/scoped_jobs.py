@@ -17,6 +17,7 @@ from trolley.functions.itemsets import itemset_text, micros_of, normalized_label
 from trolley.operators import headers as H
 from trolley.plans.mining import as_itemset_rows, count_itemsets, mine_itemsets
 from trolley.plans.oracle import CURRENT_HEADER_SQL, mining_sql
+from trolley.plans.summary_jobs import closed_sets
 from trolley.session import broadcast_if_small, cut_lineage
 from trolley.sources.tables import basket_lines, read_table
 
@@ -47,6 +48,13 @@ def frequent_itemsets_per_store(spark: SparkSession, data_dir: str) -> DataFrame
     return _grouped(_with_header(spark, data_dir, "store_id"), "store_id", "0.02", 2)
 
 
+def closed_itemsets_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store's frequent itemsets (2%, at least two baskets) without those that a larger one of equal support implies."""
+    tx = _with_header(spark, data_dir, "store_id")
+    mined = mine_itemsets(tx, Decimal("0.02"), group_cols=["store_id"], min_count_floor=2)
+    return as_itemset_rows(closed_sets(mined, ["store_id"]), ["store_id"])
+
+
 def frequent_itemsets_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itemsets in at least 2% (and two) of a month's baskets, per UTC month of opening."""
     tx = _with_header(spark, data_dir, "opened_at").select("basket_id", "item_id", utc_month(F.col("opened_at")).alias("month"))
@@ -224,6 +232,12 @@ def _grouped_sql(grp: str, support: str, floor: int, group_out: str, where: str
 
 
 FREQUENT_ITEMSETS_PER_STORE_SQL = _grouped_sql("store_id", "0.02", 2, "grp AS store_id")
+CLOSED_ITEMSETS_PER_STORE_SQL = f"""
+WITH f AS (SELECT *, CAST(string_split(itemset, ',') AS BIGINT[]) AS items FROM ({FREQUENT_ITEMSETS_PER_STORE_SQL}))
+SELECT store_id, itemset, k, support_count FROM f x
+WHERE NOT EXISTS (SELECT 1 FROM f y WHERE y.store_id = x.store_id AND y.support_count = x.support_count AND y.k = x.k + 1
+                  AND list_has_all(y.items, x.items))
+"""
 FREQUENT_ITEMSETS_PER_MONTH_SQL = _grouped_sql(
     "CAST(date_trunc('month', opened_at) AS DATE)", "0.02", 2, "grp AS month"
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from trolley.functions.itemsets import clean_name, drop_each, itemset_text, min_count_value
 from trolley.operators import baskets as B
-from trolley.operators import support as S
 from trolley.plans.basket_jobs import FREQUENT_ITEMSETS_SQL
 from trolley.plans.mining import mine_itemsets, mine_with_basket_count
 from trolley.plans.oracle import landed_pairs, mining_sql
@@ -43,14 +43,15 @@ def maximal_sets(mined: DataFrame) -> DataFrame:
     return mined.join(covered, "items", "left_anti")
 
 
-def closed_sets(mined: DataFrame) -> DataFrame:
-    """Frequent sets with no proper superset of equal support.
+def closed_sets(mined: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Frequent sets with no proper superset of equal support, within each group.
 
     As support can only fall as a set grows, a superset of equal support
     implies one a single item larger, which is frequent too.
     """
-    covered = mined.select(F.explode(drop_each(F.col("items"))).alias("items"), "support_count").distinct()
-    return mined.join(covered, ["items", "support_count"], "left_anti")
+    g = list(group_cols)
+    covered = mined.select(*g, F.explode(drop_each(F.col("items"))).alias("items"), "support_count").distinct()
+    return mined.join(covered, [*g, "items", "support_count"], "left_anti")
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,25 +85,31 @@ WHERE NOT EXISTS (SELECT 1 FROM f y WHERE y.k > x.k AND y.support_count = x.supp
 def top_itemsets(tx: DataFrame, n: int = TOP_K) -> DataFrame:
     """The ``n`` sets of two or more items with the highest support (ties by itemset text).
 
-    A set's support never exceeds that of its pairs, so the n-th highest
-    pair support T is a lower bound for the n-th highest support overall.
-    Mining at minimum count T therefore finds every set that can rank, and
-    the ranking is taken over those.  With fewer than n distinct pairs every
-    set ranks, and mining runs at a count of one; that is bounded, as fewer
-    than n pairs means fewer than about sqrt(2n) items in any basket.
+    A set ranks behind each of its prefixes: they are held by as many baskets at least, and their text sorts first.
+    So only sets among the best ``n`` so far need to be extended, one item at a time, until none of the newest ranks.
     """
-    baskets = B.build_baskets(tx)
-    pair_counts = S.subset_support(B.basket_subsets(baskets, 2))
-    top_pairs = pair_counts.orderBy(F.desc("support_count")).limit(n)
-    bound = top_pairs.agg(F.min("support_count"), F.count("*")).first()
-    if not bound[1]:
-        return tx.sparkSession.createDataFrame([], "rank int, itemset string, k int, support_count bigint")
-    threshold = int(bound[0]) if bound[1] >= n else 1
-    mined = mine_itemsets(tx, min_count=threshold).where(F.col("k") >= 2)
-    best = _rows(mined).orderBy(F.desc("support_count"), F.asc("itemset")).limit(n)
+    spark, order = tx.sparkSession, [F.desc("support_count"), F.asc("itemset")]
+    best = spark.createDataFrame([], "itemset string, k int, support_count bigint, items array<bigint>")
+    # For each set that a basket holds, the basket's items after the set's last one.
+    held = B.build_baskets(tx).select("items", F.posexplode("items").alias("_at", "_item"))
+    held = held.select(F.array("_item").alias("prefix"), F.slice("items", F.col("_at") + 2, F.size("items")).alias("rest"))
+    k = 2
+    while True:
+        counted = held.select("prefix", F.explode("rest").alias("last")).groupBy("prefix", "last").agg(F.count("*").alias("support_count"))
+        level = counted.select(F.concat("prefix", F.array("last")).alias("items"), F.lit(k).alias("k"), "support_count")
+        level = level.select(itemset_text(F.col("items")).alias("itemset"), "k", "support_count", "items")
+        best = cut_lineage(best.unionByName(level).orderBy(*order).limit(n))
+        newest = best.where(F.col("k") == k)
+        if newest.isEmpty():
+            break
+        # At most n rows, so they can be broadcast.
+        newest = newest.groupBy(F.slice("items", 1, k - 1).alias("prefix")).agg(F.collect_list(F.element_at("items", -1)).alias("lasts"))
+        held = held.join(F.broadcast(newest), "prefix").select("prefix", "rest", F.explode(F.array_intersect("rest", "lasts")).alias("last"))
+        rest = F.slice("rest", (F.array_position("rest", F.col("last")) + 1).cast("int"), F.size("rest"))
+        held = cut_lineage(held.select(F.concat("prefix", F.array("last")).alias("prefix"), rest.alias("rest")).where(F.size("rest") > 0))
+        k += 1
     # At most n rows remain, so one ordered window over them is bounded.
-    w = Window.orderBy(F.desc("support_count"), F.asc("itemset"))
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), "itemset", "k", "support_count")
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "itemset", "k", "support_count")
 
 
 def top_k_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
