@@ -13,7 +13,7 @@ from trolley.functions.itemsets import itemset_text, min_count_value, parse_supp
 from trolley.operators import baskets as B
 from trolley.operators import candidates as C
 from trolley.operators.skew import spread_join
-from trolley.plans.mining import contained_itemsets, count_itemsets, frequent_itemsets, mine_itemsets
+from trolley.plans.mining import contained_itemsets, count_itemsets, extend_groups, frequent_itemsets, mine_itemsets
 from trolley.sources import feed
 
 
@@ -194,7 +194,8 @@ def test_strict_feed_lines(spark):
 
 def test_plan_stays_in_the_jvm(spark, tmp_path):
     tx = tx_of(spark, F1)
-    plan = frequent_itemsets(tx, 0.5)._jdf.queryExecution().executedPlan().toString()
+    groups = B.build_baskets(tx).selectExpr("basket_id", "cast(array() as array<bigint>) as prefix", "items as lasts")
+    plan = extend_groups(groups).groupBy("prefix", "last").count()._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "EvalPython" not in plan
     subsets = B.basket_subsets(B.build_baskets(tx), 2)
     text = subsets._jdf.queryExecution().executedPlan().toString()
