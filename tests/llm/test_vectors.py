@@ -1,6 +1,7 @@
 """Near-duplicate vectors and nearest neighbours against comparisons of all pairs."""
 
 import numpy as np
+import pandas as pd
 
 from trolley.llm import groups, neighbours, vectors
 
@@ -57,6 +58,23 @@ def test_pairs_near_the_limit_are_found(spark):
     assert found >= 0.98 * len(rows)
 
 
+def test_pairs_near_the_limit_meet_in_large_tables():
+    rng = np.random.default_rng(6)
+    pairs = [np.linalg.qr(rng.standard_normal((64, 2)))[0].T for _ in range(500)]
+    given = pd.DataFrame({"vector": [v for a, b in pairs for v in (a, 0.951 * a + np.sqrt(1 - 0.951**2) * b)]})
+    for distinct in (20_000, 5_000_000):
+        filters = pd.concat(vectors._list_filters(distinct, 0.95)([given]))["filters"].map(set).tolist()
+        assert sum(bool(a & b) for a, b in zip(filters[::2], filters[1::2])) >= 0.99 * len(pairs)
+
+
+def test_links_in_few_dimensions(spark):
+    rng = np.random.default_rng(7)
+    for size in (1, 2, 3, 5):
+        rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, size)).astype(np.float32))]
+        found = vectors.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found} == linked_by_hand(rows)
+
+
 def test_nearest_against_all(spark):
     points = np.vstack([clustered(4, 150), np.random.default_rng(5).standard_normal((1500, 32)).astype(np.float32)])
     rows = [(i, v.tolist()) for i, v in enumerate(points)] + [(9000, points[0].tolist()), (9001, None), (9002, [0.0] * 32)]

@@ -4,11 +4,14 @@ A filter is a direction; a vector passes it if the two enclose a small enough an
 cap around that direction.  Vectors that are close to each other tend to pass the same filters.  The directions form a
 product code: each is put together from one short code vector for each block of dimensions, so the filters that a
 vector passes are listed block by block, without trying them all.  Vectors are joined on filters and then compared.
+
+Larger tables need narrower caps, which close vectors share less often; more product codes make up for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from trolley.llm.groups import connected_components, local_components, pair_cells, whole_groups
 from trolley.session import cut_lineage
 
-# Independent product codes, blocks of dimensions in each, and the filters of a code that a vector passes on average.
-PRODUCT_CODES = 8
+# The share of pairs at the least cosine that meet in a filter; closer ones meet more often.
+LEAST_RECALL = 0.999
+# Blocks of dimensions in a product code, and the filters of a code that a vector passes on average.
 BLOCKS = 2
 FILTERS_PASSED = 3.5
 ROWS_PER_FILTER = 60
@@ -55,20 +59,48 @@ def passed_filters(units: np.ndarray, codes: int, threshold: float, seed: int =
     return rows, filters
 
 
-def _list_filters(codes: int):
+@lru_cache
+def filter_plan(size: int, distinct: int, least_cosine: float) -> tuple[int, float, int]:
+    """For vectors of ``size`` dimensions: code vectors in a block, the least product with a filter, and product codes.
+
+    A random direction passes FILTERS_PASSED of each product code on average, but caps stay wide enough for two vectors
+    at ``least_cosine``, which matters in few dimensions.  How often such vectors meet in one product code is tried on
+    random pairs; it gives the number of codes that LEAST_RECALL takes.
+    """
+    normal, blocks = NormalDist(), min(BLOCKS, size)
+    codes = 16 + round((distinct * FILTERS_PASSED / ROWS_PER_FILTER) ** (1 / BLOCKS))
+    share = min(0.5, max(FILTERS_PASSED / codes**blocks, normal.cdf(-0.7 * least_cosine * np.sqrt(size))))
+    codes = min(codes, int(np.ceil((FILTERS_PASSED / share) ** (1 / blocks))))
+    limit = normal.inv_cdf(1 - share) / np.sqrt(size)
+    rng, pairs, seeds, met = np.random.default_rng(size), 250, 8, 0
+    for seed in range(seeds):
+        a, b = rng.standard_normal((2, pairs, size))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        if size > 1:
+            b -= (a * b).sum(axis=1, keepdims=True) * a
+            b = least_cosine * a + np.sqrt(1 - least_cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        else:
+            b = a
+        rows, filters = passed_filters(np.vstack([a, b]), codes, limit, seed)
+        names = filters * pairs + rows % pairs
+        met += len(np.unique(np.intersect1d(names[rows < pairs], names[rows >= pairs]) % pairs))
+    missed = 1 - (met + 0.5) / (pairs * seeds + 1)
+    return codes, limit, int(np.ceil(np.log(1 - LEAST_RECALL) / np.log(missed)))
+
+
+def _list_filters(distinct: int, least_cosine: float):
     def list_filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The filters of each vector, chosen so that a random direction passes FILTERS_PASSED of each product code on average."""
+        """The filters of each vector, in order."""
         for batch in batches:
             for size, own in batch.groupby(batch["vector"].map(len)):
+                codes, limit, product_codes = filter_plan(int(size), distinct, least_cosine)
                 for start in range(0, len(own), 500):
                     some = own.iloc[start : start + 500]
                     units = np.stack(some["vector"].to_numpy()).astype(np.float64)
                     units /= np.abs(units).max(axis=1, keepdims=True)
                     units /= np.linalg.norm(units, axis=1, keepdims=True)
-                    share = min(0.5, FILTERS_PASSED / codes ** min(BLOCKS, size))
-                    limit = NormalDist().inv_cdf(1 - share) / np.sqrt(size)
-                    found = [passed_filters(units, codes, limit, seed) for seed in range(PRODUCT_CODES)]
-                    names = np.concatenate([(f * PRODUCT_CODES + k) * 100_000 + size for k, (_, f) in enumerate(found)])
+                    found = [passed_filters(units, codes, limit, seed) for seed in range(product_codes)]
+                    names = np.concatenate([(f * product_codes + k) * 100_000 + size for k, (_, f) in enumerate(found)])
                     rows = np.concatenate([r for r, _ in found])
                     lists = np.split(names[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=len(some)))[:-1])
                     yield some.assign(filters=[np.sort(x) for x in lists])
@@ -92,8 +124,7 @@ def _compare(least_cosine: float):
                 if not len(near):
                     continue
                 at, linked = at[near], linked[np.ix_(near, near)]
-                here = rows["filter"].iat[at[0]]
-                earlier = [f[f < here] for f in rows["filters"].to_numpy()[at]]
+                earlier = rows["earlier"].to_numpy()[at]
                 names, column = np.unique(np.concatenate(earlier), return_inverse=True)
                 passes = np.zeros((len(at), len(names)), np.float32)
                 passes[np.repeat(np.arange(len(at)), [len(f) for f in earlier]), column] = 1
@@ -114,14 +145,17 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     Takes ``vec_id`` and ``embedding``.  Returns a row for each vector: ``vec_id``, ``n_links`` (other ids linked
     directly), ``component_id`` (the smallest id reachable) and ``kept`` (it is that id).  Equal vectors are compared
     with others once.  Vectors without direction (see ``usable``) link with nothing, nor do vectors of different
-    lengths.  Rows that repeat id and vector count as one vector, and each gets its row.
+    lengths.  Rows that repeat id and vector count as one vector, and each gets its row.  Of the pairs at
+    ``least_cosine``, which is above 0, a share of LEAST_RECALL is found whatever the size of the table.
     """
+    if not 0 < least_cosine <= 1:
+        raise ValueError("least_cosine must be above 0 and at most 1")
     given = vectors.select("vec_id", "embedding")
     classes = given.where(usable(F.col("embedding"))).groupBy(F.col("embedding").alias("vector"))
     classes = cut_lineage(classes.agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies")))
-    codes = 16 + round((classes.count() * FILTERS_PASSED / ROWS_PER_FILTER) ** (1 / BLOCKS))
-    filtered = classes.mapInPandas(_list_filters(codes), "vector array<float>, node long, copies long, filters array<long>")
-    rows = cut_lineage(filtered).withColumn("filter", F.explode("filters"))
+    filtered = classes.mapInPandas(_list_filters(classes.count(), least_cosine), "vector array<float>, node long, copies long, filters array<long>")
+    rows = cut_lineage(filtered).select("vector", "node", "copies", "filters", F.posexplode("filters").alias("place", "filter"))
+    rows = rows.withColumn("earlier", F.slice("filters", F.lit(1), F.col("place"))).drop("filters", "place")
     cells = pair_cells(rows, "filter", F.col("node")).repartition("cell").sortWithinPartitions("cell", "node")
     found = cut_lineage(cells.mapInPandas(_compare(least_cosine), "node long, links long, other long"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
