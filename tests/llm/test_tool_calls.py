@@ -24,7 +24,16 @@ def test_linking(spark):
     ]
     results = [(1, 2, "a", "text"), (1, 9, "a", "again"), (2, 6, "early", None), (7, 1, "lost", "x"), (None, 1, "a", "x")]
     given = spark.createDataFrame(calls, CALLS).selectExpr("*", "1 as given", "2 as position")
-    found = {(r.conv_id, r.call_id): r for r in link_tool_calls(given, spark.createDataFrame(results, RESULTS), spark.createDataFrame(TOOLS, SCHEMAS)).collect()}
+    rows = link_tool_calls(given, spark.createDataFrame(results, RESULTS), spark.createDataFrame(TOOLS, SCHEMAS)).collect()
+    spare = [r for r in rows if r.outcome in ("repeated_id", "no_id")]
+    assert sorted(((r.conv_id, r.call_id, r.position, r.outcome, r.record) for r in spare), key=str) == [
+        (1, "a", None, "repeated_id", '{"id":"a","result":"again"}'),
+        (1, "b", None, "repeated_id", '{"arguments":{"x":2},"id":"b","name":"sum"}'),
+        (4, None, None, "no_id", "{}"),
+        (None, "a", None, "no_id", '{"id":"a","result":"x"}'),
+    ]
+    assert len(rows) == 8 + len(spare)
+    found = {(r.conv_id, r.call_id): r for r in rows if r not in spare}
     assert {k: (r.position, r.outcome) for k, r in found.items()} == {
         (1, "a"): (0, "linked"), (1, "b"): (1, "unanswered"), (2, "early"): (0, "linked"), (2, "late"): (1, "unanswered"),
         (3, "p"): (0, "circular"), (3, "q"): (1, "circular"), (5, "bare"): (0, "unanswered"), (7, "lost"): (0, "no_call"),

@@ -52,6 +52,20 @@ def call_layers(calls: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, layers, in_order)
 
 
+def _first_and_others(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The first row of each id in a conversation, and all other rows with the reason in ``spare``."""
+    rows, content = rows.select(*KEY, "turn", *columns), F.struct("turn", *columns)
+    identified = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    first = cut_lineage(rows.where(identified).groupBy(*KEY).agg(F.min(content).alias("_first"), F.count("*").alias("_rows")))
+    # equal rows are all kept: of those that equal the first, one less is spare
+    several = rows.join(first.where("_rows > 1").select(KEY), KEY, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    several = several.join(first.where("_rows > 1"), KEY)
+    copies = F.col("_copies") - content.eqNullSafe(F.col("_first")).cast("long")
+    repeated = several.withColumn("_copies", copies).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    repeated = repeated.select(*rows.columns, F.lit("repeated_id").alias("spare"))
+    return first.select(*KEY, "_first.*"), repeated.unionByName(rows.where(~identified).withColumn("spare", F.lit("no_id")))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Join tool calls with their results and check them.
 
@@ -61,15 +75,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     Returns a row for each call, and for each result without call: ``conv_id``, ``call_id``, ``position`` (in the
     conversation, from 0), ``outcome`` (``linked``, ``unanswered``, ``no_call`` or ``circular``), ``problems`` (what is
-    wrong with the arguments) and ``record`` (canonical JSON).  The first of several calls or results with one id counts.
-    Rows without conversation or id are left out, as nothing can be linked to them.  Arguments that are no JSON object
-    are a problem, and the record has them as text; so is a tool that has no schema.
+    wrong with the arguments) and ``record`` (canonical JSON).  Arguments that are no JSON object are a problem, and the
+    record has them as text; so is a tool that has no schema.
+
+    The first of several calls or results with one id is linked.  The others have rows of their own, with the outcome
+    ``repeated_id``, and so have calls and results without conversation or id, with ``no_id``.  These rows have no
+    position.
     """
-    identified = "conv_id is not null and call_id is not null"
-    first = lambda rows, *columns: rows.where(identified).groupBy(*KEY).agg(F.min(F.struct("turn", *columns)).alias("_first")).select(*KEY, "_first.*")
-    calls = cut_lineage(first(calls, "name", "arguments", "uses"))
-    answers = first(results, "content").withColumn("answered", F.lit(True)).withColumnRenamed("turn", "answer_turn")
+    calls, spare_calls = _first_and_others(calls, "name", "arguments", "uses")
+    answers, spare_answers = _first_and_others(results, "content")
+    answers = answers.withColumn("answered", F.lit(True)).withColumnRenamed("turn", "answer_turn")
     linked = calls.withColumn("called", F.lit(True)).join(call_layers(calls), KEY, "left").join(answers.hint("shuffle_hash"), KEY, "full")
+    spare = spare_calls.withColumn("called", F.lit(True)).unionByName(spare_answers, allowMissingColumns=True)
+    linked = linked.unionByName(spare, allowMissingColumns=True)
 
     tools = schemas.where("name is not null and parameter is not null").groupBy("name", "parameter")
     tools = tools.agg(F.min("type").alias("type"), F.max("required").alias("required")).groupBy("name").agg(
@@ -92,7 +110,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         ))
     )
     outcome = (
-        F.when(F.col("called").isNull(), "no_call").when(F.col("layer").isNull(), "circular")
+        F.when(F.col("spare").isNotNull(), F.col("spare")).when(F.col("called").isNull(), "no_call").when(F.col("layer").isNull(), "circular")
         .when(F.col("answered").isNull(), "unanswered").otherwise("linked")
     )
     text = lambda column: F.to_json(F.struct(column.alias("x"))).substr(F.lit(6), F.length(F.to_json(F.struct(column.alias("x")))) - 6)
@@ -103,6 +121,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     )), F.lit("}"))
     checked = linked.withColumn("given", given).join(tools, "name", "left")
     checked = checked.select(*KEY, F.coalesce("turn", "answer_turn").alias("turn"), "layer", outcome.alias("outcome"), problems.alias("problems"), record.alias("record"))
-    placed = ranked(checked, "conv_id", F.col("layer").asc_nulls_last(), "turn", "call_id", name="_rank")
+    spare = F.col("outcome").isin("repeated_id", "no_id")
+    placed = ranked(checked, "conv_id", spare, F.col("layer").asc_nulls_last(), "turn", "call_id", name="_rank")
     starts = placed.groupBy("conv_id").agg(F.min("_rank").alias("_start"))
-    return placed.join(starts, "conv_id").select(*KEY, (F.col("_rank") - F.col("_start")).alias("position"), "outcome", "problems", "record")
+    position = F.when(~spare, F.col("_rank") - F.col("_start")).alias("position")
+    return placed.join(starts, "conv_id", "left").select(*KEY, position, "outcome", "problems", "record")
