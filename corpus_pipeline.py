@@ -22,8 +22,14 @@ from trolley.session import ensure_checkpoint_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Language identification: documents in which no language can be recognised go."""
-    found = fit_languages(docs).predict(F.col("text"))
+    """Language identification: documents in which no language can be recognised go.
+
+    With no labelled text to learn from, only documents without letters go.
+    """
+    model = fit_languages(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = model.predict(F.col("text"))
     return docs.withColumn("_language", found).where("_language.lang <> 'und'").drop("_language")
 
 

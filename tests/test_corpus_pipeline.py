@@ -1,0 +1,12 @@
+"""Stages of the corpus pipeline on small invented documents."""
+
+import corpus_pipeline
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "A clean text.", None), (2, "чистый текст", None), (3, "12 + 3 = 15", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 2}
+    # a label without a letter in its text teaches nothing either
+    labelled = docs.union(spark.createDataFrame([(6, "7 8 9", "en")], docs.schema))
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, labelled, "").collect()} == {1, 2}

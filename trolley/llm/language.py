@@ -54,6 +54,8 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Profiles of each text and of a short piece from its middle, as short documents have to be told apart too."""
     for batch in batches:
         batch = batch[batch.text.map(has_letter)]
+        if batch.empty:
+            continue
         pieces = batch.assign(text=[" ".join(t[len(t) // 2 :].split()[:6]) or t for t in batch.text])
         both = pd.concat([batch, pieces])
         yield pd.DataFrame({"lang": both.lang, "profile": [letter_profile(t).tolist() for t in both.text]})
