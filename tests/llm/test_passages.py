@@ -64,7 +64,7 @@ def test_equals_all_passages(spark, tmp_path, seed):
 
 def test_common_anchors_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(passages, "SAMPLE", 1)
-    monkeypatch.setattr(passages, "COMMON", 50)
+    monkeypatch.setattr(passages, "LEAST_COMMON", 5)
     check(spark, tmp_path, mosaic(7, 250))
 
 

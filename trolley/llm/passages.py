@@ -3,7 +3,7 @@
 A passage is a string of 50 bytes.  Sorting the suffixes of all texts would bring equal passages together, but writes
 many times the corpus.  As in induced sorting, only chosen suffixes are sorted, and the order of the others follows.
 
-Every passage has an anchor: the 24 bytes in it with the smallest hash.  Consecutive passages with the same anchor form
+Every passage has an anchor: the 16 bytes in it with the smallest hash.  Consecutive passages with the same anchor form
 a piece.  Pieces go to a shard by their anchor, in sorted order, through Spark's shuffle, which keeps its queues on disk.
 Equal pieces are settled by their names (hashes) alone; that covers the inside of every repeated text.  Different pieces
 around one anchor come from the edges of repeated texts.  There the suffixes that start at the anchor are sorted, with
@@ -17,22 +17,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trolley.llm.groups import whole_groups
 from trolley.session import cut_lineage
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1  # the anchors a passage can have, and the passages an anchor can have
 # Text is cut in slices of this size, to bound the memory of a task.
 SLICE = 1 << 20
-# Anchors in more than one in COMMON of the sampled documents have their passages apart.
-SAMPLE, COMMON = 32, 1000
+# Pieces of so many bytes of text are brought in order at once.
+BATCH = 1 << 22
+# Anchors in more than LEAST_COMMON and one in COMMON of the sampled documents have their passages apart.
+SAMPLE, COMMON, LEAST_COMMON = 32, 1000, 16
 PLACE_BITS = 21
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,13 +64,13 @@ def cut_pieces(data: bytes, stops: np.ndarray) -> tuple[np.ndarray, ...]:
     h4 = h2[:-2] * power(2) + h2[2:]
     h8 = h4[:-4] * power(4) + h4[4:]
     h16 = h8[:-8] * power(8) + h8[8:]
-    anchor = mixed(h16[:-8] * power(8) + h8[16:])
+    anchor = mixed(h16)
     whole = (h16[:count] * power(16) + h16[16 : 16 + count]) * power(18) + h16[32 : 32 + count] * power(2) + h2[48 : 48 + count]
     # the place in the lower bits makes the leftmost of equal anchors the smallest
     low = (anchor >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(anchor), dtype=np.uint64)
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 8, 16):
         low = np.minimum(low[:-step], low[step:])
-    low = np.minimum(low[: count], low[SPAN - 16 : SPAN - 16 + count])
+    low = np.minimum(low[:count], low[SPAN - 32 : SPAN - 32 + count])
     at = (low & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     text = np.searchsorted(stops, np.arange(count), side="right")
     inside = np.arange(count) + LENGTH <= stops[text]
@@ -114,8 +117,8 @@ def text_pieces(texts: list[bytes], common: np.ndarray) -> Iterator[tuple[np.nda
 
 
 def packed(start: np.ndarray, size: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-    """The place of a piece in one number: 5 bits each for its size and the distance to its anchor, the rest for its start."""
-    return start << 10 | size << 5 | ahead
+    """The place of a piece in one number: 6 bits each for its size and the distance to its anchor, the rest for its start."""
+    return start << 12 | size << 6 | ahead
 
 
 def encoded(texts: pd.Series) -> list[bytes]:
@@ -123,7 +126,7 @@ def encoded(texts: pd.Series) -> list[bytes]:
 
 
 def name_pieces(common: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows ``anchor, name, doc, tag, at`` for all pieces.
+    """Rows ``anchor, name, doc, twin, at`` for all pieces.
 
     Of equal pieces in a batch only that of the first document needs to be compared with other batches.  The others are
     known to repeat it; they get the name -1 and anchors of their own, so that copies of a text are spread over all tasks.
@@ -131,16 +134,17 @@ def name_pieces(common: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterat
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
-            parts = [(doc[number], tag[number], packed(start, size, ahead), anchor, name) for number, start, size, ahead, anchor, name in text_pieces(encoded(batch["text"]), common)]
-            ids, tags, at, anchor, name = (np.concatenate(p) for p in zip(*parts))
-            name = (name >> np.uint64(1)).view(np.int64)
-            order = np.lexsort((ids, anchor ^ name.view(np.uint64)))
-            ids, tags, at, anchor, name = (x[order] for x in (ids, tags, at, anchor, name))
-            new = np.append(True, (name[1:] != name[:-1]) | (anchor[1:] != anchor[:-1]))[: len(ids)]
-            repeats = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else new
-            anchor = np.where(repeats, mixed(ids.view(np.uint64) * FACTOR + at.view(np.uint64)), anchor)
-            yield pd.DataFrame({"anchor": anchor.view(np.int64), "name": np.where(repeats, -1, name), "doc": ids, "tag": tags, "at": at})
+            for _, rows in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // BATCH):
+                doc, twin = rows["doc"].to_numpy(), rows["twin"].to_numpy()
+                parts = [(doc[number], twin[number], packed(start, size, ahead), anchor, name) for number, start, size, ahead, anchor, name in text_pieces(encoded(rows["text"]), common)]
+                ids, twins, at, anchor, name = (np.concatenate(p) for p in zip(*parts))
+                name = (name >> np.uint64(33)).astype(np.int32)
+                order = np.lexsort((ids, anchor ^ name.astype(np.uint64) << np.uint64(7)))
+                ids, twins, at, anchor, name = (x[order] for x in (ids, twins, at, anchor, name))
+                new = np.append(True, (name[1:] != name[:-1]) | (anchor[1:] != anchor[:-1]))[: len(ids)]
+                repeats = ids > ids[np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else new
+                anchor = np.where(repeats, mixed(ids.view(np.uint64) * FACTOR + at.view(np.uint64)), anchor)
+                yield pd.DataFrame({"anchor": anchor.view(np.int64), "name": np.where(repeats, -1, name), "doc": ids, "twin": twins, "at": at})
 
     return run
 
@@ -167,12 +171,17 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _open_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of unsettled pieces, from the anchor on and, reversed, before it."""
     for batch in batches:
-        for doc, tag, text, pieces in zip(batch["doc"], batch["tag"], encoded(batch["text"]), batch["pieces"]):
-            anchor, at = (np.array([p[c] for p in pieces], np.int64) for c in ("anchor", "at"))
-            start, size, ahead = at >> 10, at >> 5 & 31, at & 31
-            cut = [(text[s + a : s + n + LENGTH - 1], text[s : s + a][::-1]) for s, n, a in zip(start.tolist(), size.tolist(), ahead.tolist())]
-            right, left = zip(*cut)
-            yield pd.DataFrame({"anchor": anchor, "suffix": right, "before": left, "doc": doc, "tag": tag, "at": at})
+        for _, rows in batch.groupby(batch["text"].str.len().cumsum() // BATCH):
+            counts = rows["at"].map(len).to_numpy()
+            at = np.concatenate(list(rows["at"]))
+            right, left = [], []
+            cuts = zip((at >> 12).tolist(), (at >> 6 & 63).tolist(), (at & 63).tolist())
+            for text, count in zip(encoded(rows["text"]), counts.tolist()):
+                for start, size, ahead in islice(cuts, count):
+                    right.append(text[start + ahead : start + size + LENGTH - 1])
+                    left.append(text[start : start + ahead][::-1])
+            doc, twin = (np.repeat(rows[c].to_numpy(), counts) for c in ("doc", "twin"))
+            yield pd.DataFrame({"anchor": np.concatenate(list(rows["anchor"])), "suffix": right, "before": left, "doc": doc, "twin": twin, "at": at})
 
 
 def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,7 +190,7 @@ def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ``common[i]`` is the length of the prefix that suffix i shares with the one sorted before it.
     """
     for rows in whole_groups(batches, "anchor"):
-        anchor, doc, tag, at = (rows[c].to_numpy() for c in ("anchor", "doc", "tag", "at"))
+        anchor, doc, twin, at = (rows[c].to_numpy() for c in ("anchor", "doc", "twin", "at"))
         lengths, before = rows["suffix"].str.len().to_numpy(), rows["before"].str.len().to_numpy()
         suffix = np.frombuffer(b"".join(s[:LENGTH].ljust(LENGTH, b"\0") for s in rows["suffix"]), np.uint8).reshape(-1, LENGTH)
         left = np.frombuffer(b"".join(s.ljust(SPAN, b"\0") for s in rows["before"]), np.uint8).reshape(-1, SPAN)
@@ -195,8 +204,8 @@ def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             heads = np.flatnonzero(common < LENGTH)
             first = np.minimum.reduceat(doc[order], heads)[np.cumsum(common < LENGTH) - 1]
             found = order[(doc[order] > first) & (lengths[order] + step >= LENGTH)]
-            start = (at[found] >> 10) + (at[found] & 31) - step
-            yield pd.DataFrame({"doc": doc[found], "tag": tag[found], "at": packed(start, np.int64(1), np.int64(0))})
+            start = (at[found] >> 12) + (at[found] & 63) - step
+            yield pd.DataFrame({"doc": doc[found], "twin": twin[found], "at": packed(start, np.int64(1), np.int64(0))})
             longer = np.flatnonzero(before[order] > step)
             if not len(longer):
                 break
@@ -213,8 +222,16 @@ def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc`` stands for the document in comparisons, null before all others; ``tag`` tells different texts of one id apart."""
-    return docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("tag"), "text")
+    """``doc`` stands for the document in comparisons, null before all others; ``twin`` numbers different texts of one id."""
+    doc = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc")
+    texts = docs.select("doc_id", doc, "text")
+    tags = docs.select(doc, F.xxhash64("text").alias("tag"))
+    repeated = tags.groupBy("doc").agg(F.min("tag").alias("low"), F.max("tag").alias("high")).where("low <> high").select("doc")
+    if repeated.isEmpty():
+        return texts.withColumn("twin", F.lit(0))
+    twins = cut_lineage(tags.join(repeated, "doc", "left_semi").distinct().withColumn("twin", F.row_number().over(Window.partitionBy("doc").orderBy("tag"))))
+    numbered = texts.withColumn("tag", F.xxhash64("text")).join(twins, ["doc", "tag"], "left")
+    return numbered.select("doc_id", "doc", "text", F.coalesce("twin", F.lit(0)).alias("twin"))
 
 
 def common_anchors(texts: DataFrame) -> np.ndarray:
@@ -226,29 +243,28 @@ def common_anchors(texts: DataFrame) -> np.ndarray:
                 yield pd.DataFrame({"anchor": anchor.view(np.int64), "number": number}).drop_duplicates()[["anchor"]]
 
     sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLE)) == 0)
-    least = max(COMMON, sample.count()) // COMMON + 1
+    least = sample.count() // COMMON + LEAST_COMMON
     found = sample.mapInPandas(anchors, "anchor long").groupBy("anchor").count().where(F.col("count") > least)
     return np.array([r["anchor"] for r in found.select("anchor").collect()], np.int64).view(np.uint64)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(texts: DataFrame) -> DataFrame:
     """Every place where a passage of 50 bytes starts that also starts in a document with a smaller id.
 
-    Takes ``doc_id`` (a number) and ``text``; returns ``doc``, ``tag`` (see ``keyed``) and ``pieces``, an array of runs of
-    such places, each as in ``packed``.  A null id counts as the smallest; rows that share an id count as one document.
+    Takes the columns of ``keyed``; returns ``doc``, ``twin`` and ``pieces``, an array of runs of such places, each as in
+    ``packed``.
     """
-    texts = keyed(docs)
-    form = "anchor long, name long, doc long, tag long, at long"
-    named = texts.select("doc", "tag", "text").mapInPandas(name_pieces(common_anchors(texts)), form)
+    form = "anchor long, name int, doc long, twin int, at long"
+    named = texts.select("doc", "twin", "text").mapInPandas(name_pieces(common_anchors(texts)), form)
     named = named.repartition("anchor").sortWithinPartitions("anchor", "name", "doc")
     settled = cut_lineage(named.mapInPandas(_settle, form + ", open boolean"))
-    unsettled = settled.where("open").groupBy("doc", "tag").agg(F.collect_list(F.struct("anchor", "at")).alias("pieces"))
-    suffixes = texts.dropDuplicates(["doc", "tag"]).join(unsettled, ["doc", "tag"]).select("doc", "tag", "text", "pieces")
-    suffixes = suffixes.mapInPandas(_open_suffixes, "anchor long, suffix binary, before binary, doc long, tag long, at long")
-    sorted_suffixes = suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix")
-    induced = sorted_suffixes.mapInPandas(_induce, "doc long, tag long, at long")
-    found = settled.where("not open").select("doc", "tag", "at").unionByName(induced)
-    return found.groupBy("doc", "tag").agg(F.collect_list("at").alias("pieces"))
+    unsettled = settled.where("open").groupBy("doc", "twin").agg(F.collect_set(F.struct("anchor", "at")).alias("pieces"))
+    unsettled = unsettled.select("doc", "twin", "pieces.anchor", "pieces.at")
+    # all columns are kept, so that Spark uses the texts it has shuffled here once more for the result
+    suffixes = texts.join(unsettled, ["doc", "twin"]).mapInPandas(_open_suffixes, "anchor long, suffix binary, before binary, doc long, twin int, at long")
+    induced = suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix").mapInPandas(_induce, "doc long, twin int, at long")
+    found = settled.where("not open").select("doc", "twin", "at").unionByName(induced)
+    return found.groupBy("doc", "twin").agg(F.collect_list("at").alias("pieces"))
 
 
 def kept_parts(text: bytes, pieces: np.ndarray | None) -> list[bytes]:
@@ -256,9 +272,9 @@ def kept_parts(text: bytes, pieces: np.ndarray | None) -> list[bytes]:
     if pieces is None or not len(pieces):
         return [text]
     change = np.zeros(len(text) + 1, np.int64)
-    start = pieces >> 10
+    start = pieces >> 12
     np.add.at(change, start, 1)
-    np.add.at(change, start + (pieces >> 5 & 31) + LENGTH - 1, -1)
+    np.add.at(change, start + (pieces >> 6 & 63) + LENGTH - 1, -1)
     removed = np.cumsum(change) > 0
     edges = np.flatnonzero(np.diff(removed.astype(np.int8), prepend=0))
     return [text[a:b] for a, b in zip([0, *edges[1::2].tolist()], [*edges[::2].tolist(), len(text)])]
@@ -271,15 +287,17 @@ def without_passages(docs: DataFrame, finish: Callable[[bytes, list[bytes]], tup
         names = [c.split()[0] for c in form.split(", ")]
         for batch in batches:
             rows = [finish(text, kept_parts(text, pieces)) for text, pieces in zip(encoded(batch["text"]), batch["pieces"])]
-            yield pd.DataFrame(rows, columns=names).assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", *names]]
+            yield pd.DataFrame(rows, columns=names).assign(doc=batch["doc"].to_numpy())[["doc", *names]]
 
-    both = keyed(docs).join(repeated_passages(docs), ["doc", "tag"], "left")
-    return both.select(F.col("doc_id").cast("string"), "text", "pieces").mapInPandas(run, f"doc_id string, {form}").withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    texts = keyed(docs.select(F.col("doc_id").cast("long"), "text"))
+    done = texts.join(repeated_passages(texts), ["doc", "twin"], "left").mapInPandas(run, f"doc long, {form}")
+    return done.select(F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), *done.columns[1:])
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` without passages that an earlier document has; null texts become empty.
 
+    Takes ``doc_id`` (a number) and ``text``.  A null id counts as the smallest; rows that share an id are one document.
     Characters that are cut in two by a removal leave no valid text; what remains of them is dropped.
     """
     return without_passages(docs, lambda text, parts: (b"".join(parts).decode("utf-8", "ignore"),), "text string")
