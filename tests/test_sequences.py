@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -30,7 +30,8 @@ def plain(customers: dict[int, dict], least: int) -> list[tuple]:
 
         return [i for i in among if has(histories[i])]
 
-    items = sorted({i for h in histories for visit in h for i in visit})
+    held_by = Counter(i for h in histories for i in set().union(*h))
+    items = sorted(i for i, n in held_by.items() if n >= least)
     found, open_ = [], [((), range(len(histories)))]
     while open_:
         sequence, among = open_.pop()
