@@ -21,36 +21,48 @@ from trolley.llm.tokens import Vocabulary, encode_documents
 from trolley.session import ensure_checkpoint_dir
 
 
+def boxed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` beside ``row``, which holds all columns, so that no name of theirs can clash."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Language identification: documents in which no language can be recognised go.
+    """Language identification: documents in which no language can be recognised go; a missing ``lang`` is filled in.
 
-    With no labelled text to learn from, only documents without letters go.
+    With no labelled text to learn from, only documents without letters go, and ``lang`` stays as it is.
     """
     model = fit_languages(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = model.predict(F.col("text"))
-    return docs.withColumn("_language", found).where("_language.lang <> 'und'").drop("_language")
+    found = boxed(docs).withColumn("found", model.predict(F.col("text"))["lang"]).where("found <> 'und'")
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Line deduplication: lines that repeat an earlier one go, and so do documents left with blank lines only."""
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_doc"), "repeated")
-    text = without_lines(F.col("text"), F.col("repeated"))
-    kept = docs.join(found, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.where("repeated is null or text rlike '[^ \\t-\\r]'").select(docs.columns)
+    found = repeated_lines(docs).select(F.col("doc_id").alias("doc"), "repeated")
+    both = boxed(docs).join(found, F.col("doc_id") == F.col("doc"), "left").withColumn("left", without_lines(F.col("text"), F.col("repeated")))
+    row = F.col("row").withField("text", F.col("left")).withField("n_chars", F.length("left").cast("long"))
+    return both.where("repeated is null or left rlike '[^ \\t-\\r]'").select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """SimHash: of each group of near-duplicates, the document with the smallest id stays."""
+    """SimHash: of each group of near-duplicates, the document with the smallest id stays.
+
+    Documents without words are one such group.
+    """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mixing to target weights: each document stays as often as the mix takes it, up to three times."""
-    copies = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """Mixing to target weights: each document stays as often as the mix takes it, up to three times.
+
+    Documents without words add nothing to the mix and go.
+    """
+    taken = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    both = boxed(docs).join(taken, "doc_id")
+    return both.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

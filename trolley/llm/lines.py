@@ -16,12 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trolley.llm.groups import pair_cells
 from trolley.session import cut_lineage
 
 SHINGLE_WORDS = 5
 # Matching lines share at least 4 of 5 tokens.
 SHARED, OF = 4, 5
 COUNT_BITS = 12
+# A line counts as common if it is more than one in so many.
+COMMON_LINES = 10_000
 
 
 def plain(text: Column) -> Column:
@@ -39,7 +42,7 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def place(at: Column) -> Column:
-    """Document and line number of ``at``, which also holds a hash of the line."""
+    """Document and line number of ``at``, which also holds the line's content."""
     return F.struct(at["doc_id"].alias("doc_id"), at["line_no"].alias("line_no"))
 
 
@@ -90,32 +93,31 @@ def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.where(both * (SHARED + OF) >= (F.size("_mine") + F.size("_other")) * SHARED).select("content", "earlier")
 
 
-def earliest_matches(contents: DataFrame, token_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def earliest_matches(rows: DataFrame, token_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For each content that matches an earlier one, the earliest such: ``content``, ``earlier`` (``first``, ``content``).
 
-    ``contents`` has ``content``, ``first`` (where it occurs first), ``size`` and ``prefix``; ``token_sets`` returns the
-    ``tokens`` of given contents.  Each content is compared with the earliest that shares a token of its prefix.  If
-    they match, no other can be earlier; so a group of near copies costs one comparison each.  Only the contents left
-    over are compared with all that share a token.
+    ``rows`` has the tokens that the prefixes of different contents share: ``content``, ``first`` (where it occurs first),
+    ``size``, ``place`` and ``token``; ``token_sets`` returns the ``tokens`` of given contents.  Each content is compared
+    with the earliest that shares a token of its prefix.  If they match, no other can be earlier; so a group of near
+    copies costs one comparison each.  Only the contents left over are compared with all that share a token, a common
+    token being dealt to cells of bounded size.
     """
-    listed = contents.select("content", "size", F.posexplode("prefix").alias("place", "token"))
-    shared = listed.groupBy("token").count().where("count > 1").select("token")  # most tokens are in one content only
-    rows = cut_lineage(listed.join(shared, "token", "left_semi").join(contents.select("content", "first"), "content"))
     sets = cut_lineage(token_sets(rows.select("content", "first").distinct()))
-
     heads = rows.groupBy("token").agg(F.min(F.struct("first", "content")).alias("earlier"))
     nearest = rows.join(heads, "token").where(place(F.col("earlier.first")) < place(F.col("first"))).groupBy("content").agg(F.min("earlier").alias("earlier"))
     nearest = cut_lineage(nearest)
     found = cut_lineage(matching(nearest, sets))
 
-    open_rows = rows.join(nearest.join(found, "content", "left_anti"), "content", "left_semi")
+    open_rows = nearest.join(found, "content", "left_anti").select("content", F.lit(True).alias("open"))
+    cells = cut_lineage(pair_cells(rows.join(open_rows, "content", "left"), "token", F.col("content")))
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * SHARED / (SHARED + OF))
     may_match = (
-        (F.col("a.token") == F.col("b.token")) & (place(F.col("b.first")) < place(F.col("a.first")))
+        (F.col("a.cell") == F.col("b.cell")) & (F.col("a.token") == F.col("b.token")) & (place(F.col("b.first")) < place(F.col("a.first")))
+        & ((F.col("a.part") != F.col("b.part")) | (F.col("a.part") == 0))  # rows of one part meet in another cell
         & (F.col("a.size") * OF >= F.col("b.size") * SHARED) & (F.col("b.size") * OF >= F.col("a.size") * SHARED)
         & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed)
     )
-    pairs = open_rows.alias("a").join(rows.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier")).distinct()
+    pairs = cells.where("open").alias("a").join(cells.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier")).distinct()
     return found.unionByName(matching(pairs, sets).groupBy("content").agg(F.min("earlier").alias("earlier")))
 
 
@@ -127,34 +129,37 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     document and line number.  Blank lines never match.  Rows that repeat a document's id and text hold the same lines,
     which don't count as repeats of each other.
     """
-    line_hash = F.xxhash64("line").alias("line_hash")
-    filled = text_lines(docs).where(F.trim("line") != "")
-    words = filled.select("doc_id", "line_no", line_hash, words_of(F.col("line")).alias("words"))
+    words = text_lines(docs).where(F.trim("line") != "").select("doc_id", "line_no", words_of(F.col("line")).alias("words"))
+    lines = cut_lineage(words.select("doc_id", "line_no", F.xxhash64("words").alias("content")))
+    contents = cut_lineage(lines.groupBy("content").agg(F.min(F.struct("doc_id", "line_no", "content")).alias("first"), F.count("*").alias("copies")))
+
+    # lines with very many copies are compared once, where they occur first; there are at most COMMON_LINES of them
+    common = contents.where(F.col("copies") > lines.count() // COMMON_LINES + 1).select("content", "first")
     order = word_order(docs)
+    here = F.struct("doc_id", "line_no", "content")
+    once = words.withColumn("content", F.xxhash64("words")).join(F.broadcast(common), "content", "left").where(F.col("first").isNull() | here.eqNullSafe(F.col("first")))
 
-    def summary(tokens: Column) -> Column:
+    def prefix(tokens: Column) -> Column:
         size = F.size(tokens)
-        prefix = F.slice(tokens, 1, size - F.ceil(size * SHARED / OF).cast("int") + 1)
-        return F.struct(F.xxhash64(tokens).alias("content"), size.alias("size"), prefix.alias("prefix"))
-
-    # a generator makes the tokens once for all three columns
-    made = F.inline_outer(F.transform(F.array(line_tokens(F.col("words"), order)), summary))
-    lines = cut_lineage(words.select("doc_id", "line_no", "line_hash", made))
-    at = F.struct("doc_id", "line_no", "line_hash")
-    contents = cut_lineage(
-        lines.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    )
+        return F.struct(size.alias("size"), F.slice(tokens, 1, size - F.ceil(size * SHARED / OF).cast("int") + 1).alias("prefix"))
+
+    # a generator makes the tokens once for both columns
+    made = once.select("content", F.inline(F.transform(F.array(line_tokens(F.col("words"), order)), prefix)))
+    listed = made.select("content", "size", F.posexplode("prefix").alias("place", "token")).repartition("token")
+    shared = listed.groupBy("token").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high").select("token")
+    rows = listed.join(shared, "token", "left_semi").distinct().join(contents.select("content", "first"), "content")
 
     def token_sets(wanted: DataFrame) -> DataFrame:
-        """Tokens of contents, made again from the line where each occurs first: all of them would fill the disk."""
-        first = F.col("first")
-        here = F.col("doc_id").eqNullSafe(first["doc_id"]) & (F.col("line_no") == first["line_no"]) & (F.col("line_hash") == first["line_hash"])
-        texts = text_lines(docs).select("*", line_hash).join(wanted, here).select("content", "line").dropDuplicates(["content"])
-        return texts.select("content", line_tokens(words_of(F.col("line")), order).alias("tokens"))
-
-    earlier = earliest_matches(contents, token_sets)
-    repeated = contents.select("content", "first", "copies").join(earlier, "content", "left").where("copies > 1 or earlier is not null")
-    found = lines.select("doc_id", "line_no", "content").join(repeated, "content").where((F.struct("doc_id", "line_no") > place(F.col("first"))) | F.col("earlier").isNotNull())
+        """Tokens of contents, made again from the documents where they occur first: all of them would fill the disk."""
+        at = wanted.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("numbers")).select(F.col("doc_id").alias("_doc"), "numbers")
+        texts = docs.select("doc_id", "text").join(at, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("line", F.split(plain(F.col("text")), "\n"))
+        found = texts.select(F.explode(F.transform("numbers", lambda n: words_of(F.coalesce(F.get("line", n), F.lit(""))))).alias("words"))
+        found = found.withColumn("content", F.xxhash64("words")).join(wanted.select("content"), "content", "left_semi").dropDuplicates(["content"])
+        return found.select("content", line_tokens(F.col("words"), order).alias("tokens"))
+
+    earlier = earliest_matches(cut_lineage(rows), token_sets)
+    repeated = contents.join(earlier, "content", "left").where("copies > 1 or earlier is not null")
+    found = lines.join(repeated, "content").where((F.struct("doc_id", "line_no") > place(F.col("first"))) | F.col("earlier").isNotNull())
     found = found.select("doc_id", "line_no", F.coalesce("earlier.first", "first")["doc_id"].alias("first_doc")).groupBy("doc_id")
     return found.agg(F.sort_array(F.collect_set("line_no")).alias("repeated"), F.sort_array(F.collect_set("first_doc")).alias("first_docs"))
 

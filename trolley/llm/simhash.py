@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trolley.llm.groups import connected_components, local_components, pair_cells, whole_groups
+from trolley.llm.groups import local_components, pair_cells, whole_groups
+from trolley.operators.components import connected_components
 from trolley.session import cut_lineage
 
 MAX_BITS = 3
