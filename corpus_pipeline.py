@@ -22,8 +22,8 @@ from trolley.session import ensure_checkpoint_dir
 
 
 def boxed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` beside ``row``, which holds all columns, so that no name of theirs can clash."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    """All columns in one, ``row``, so that no name of theirs can clash."""
+    return docs.select(F.struct(*docs.columns).alias("row"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,14 +34,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = fit_languages(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = boxed(docs).withColumn("found", model.predict(F.col("text"))["lang"]).where("found <> 'und'")
-    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
+    # a generator has each text predicted once, for the filter and for the column
+    found = boxed(docs).select("row", F.inline(F.array(model.predict(F.col("row.text"))))).where("lang <> 'und'")
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang")).alias("row")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Line deduplication: lines that repeat an earlier one go, and so do documents left with blank lines only."""
     found = repeated_lines(docs).select(F.col("doc_id").alias("doc"), "repeated")
-    both = boxed(docs).join(found, F.col("doc_id") == F.col("doc"), "left").withColumn("left", without_lines(F.col("text"), F.col("repeated")))
+    both = boxed(docs).join(found, F.col("row.doc_id") == F.col("doc"), "left").withColumn("left", without_lines(F.col("row.text"), F.col("repeated")))
     row = F.col("row").withField("text", F.col("left")).withField("n_chars", F.length("left").cast("long"))
     return both.where("repeated is null or left rlike '[^ \\t-\\r]'").select(row.alias("row")).select("row.*")
 
@@ -61,7 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Documents without words add nothing to the mix and go.
     """
     taken = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    both = boxed(docs).join(taken, "doc_id")
+    both = boxed(docs).join(taken, F.col("row.doc_id") == F.col("doc_id"))
     return both.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trolley.llm.groups import pair_cells
@@ -97,12 +97,12 @@ def earliest_matches(rows: DataFrame, token_sets: Callable[[DataFrame], DataFram
     """For each content that matches an earlier one, the earliest such: ``content``, ``earlier`` (``first``, ``content``).
 
     ``rows`` has the tokens that the prefixes of different contents share: ``content``, ``first`` (where it occurs first),
-    ``size``, ``place`` and ``token``; ``token_sets`` returns the ``tokens`` of given contents.  Each content is compared
+    ``size``, ``place`` and ``token``; ``token_sets`` returns ``content`` and ``tokens`` of the lines at given places.  Each content is compared
     with the earliest that shares a token of its prefix.  If they match, no other can be earlier; so a group of near
     copies costs one comparison each.  Only the contents left over are compared with all that share a token, a common
     token being dealt to cells of bounded size.
     """
-    sets = cut_lineage(token_sets(rows.select("content", "first").distinct()))
+    sets = cut_lineage(token_sets(rows.select("first").distinct()), bucket_by=["content"])  # so that joins need not shuffle them
     heads = rows.groupBy("token").agg(F.min(F.struct("first", "content")).alias("earlier"))
     nearest = rows.join(heads, "token").where(place(F.col("earlier.first")) < place(F.col("first"))).groupBy("content").agg(F.min("earlier").alias("earlier"))
     nearest = cut_lineage(nearest)
@@ -129,33 +129,33 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     document and line number.  Blank lines never match.  Rows that repeat a document's id and text hold the same lines,
     which don't count as repeats of each other.
     """
-    words = text_lines(docs).where(F.trim("line") != "").select("doc_id", "line_no", words_of(F.col("line")).alias("words"))
-    lines = cut_lineage(words.select("doc_id", "line_no", F.xxhash64("words").alias("content")))
+    filled = text_lines(docs).where(F.trim("line") != "").withColumn("content", F.xxhash64("line"))
+    lines = cut_lineage(filled.select("doc_id", "line_no", "content"))
     contents = cut_lineage(lines.groupBy("content").agg(F.min(F.struct("doc_id", "line_no", "content")).alias("first"), F.count("*").alias("copies")))
 
     # lines with very many copies are compared once, where they occur first; there are at most COMMON_LINES of them
     common = contents.where(F.col("copies") > lines.count() // COMMON_LINES + 1).select("content", "first")
     order = word_order(docs)
     here = F.struct("doc_id", "line_no", "content")
-    once = words.withColumn("content", F.xxhash64("words")).join(F.broadcast(common), "content", "left").where(F.col("first").isNull() | here.eqNullSafe(F.col("first")))
+    once = filled.join(F.broadcast(common), "content", "left").where(F.col("first").isNull() | here.eqNullSafe(F.col("first")))
 
     def prefix(tokens: Column) -> Column:
         size = F.size(tokens)
         return F.struct(size.alias("size"), F.slice(tokens, 1, size - F.ceil(size * SHARED / OF).cast("int") + 1).alias("prefix"))
 
     # a generator makes the tokens once for both columns
-    made = once.select("content", F.inline(F.transform(F.array(line_tokens(F.col("words"), order)), prefix)))
-    listed = made.select("content", "size", F.posexplode("prefix").alias("place", "token")).repartition("token")
-    shared = listed.groupBy("token").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high").select("token")
-    rows = listed.join(shared, "token", "left_semi").distinct().join(contents.select("content", "first"), "content")
+    made = once.select("content", F.inline(F.transform(F.array(line_tokens(words_of(F.col("line")), order)), prefix)))
+    listed = made.select("content", "size", F.posexplode("prefix").alias("place", "token"))
+    of_token = Window.partitionBy("token")  # most tokens are in one content only, and go here
+    shared = listed.withColumn("low", F.min("content").over(of_token)).withColumn("high", F.max("content").over(of_token)).where("low <> high")
+    rows = shared.select("content", "size", "place", "token").distinct().join(contents.select("content", "first"), "content")
 
     def token_sets(wanted: DataFrame) -> DataFrame:
         """Tokens of contents, made again from the documents where they occur first: all of them would fill the disk."""
         at = wanted.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("numbers")).select(F.col("doc_id").alias("_doc"), "numbers")
         texts = docs.select("doc_id", "text").join(at, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("line", F.split(plain(F.col("text")), "\n"))
-        found = texts.select(F.explode(F.transform("numbers", lambda n: words_of(F.coalesce(F.get("line", n), F.lit(""))))).alias("words"))
-        found = found.withColumn("content", F.xxhash64("words")).join(wanted.select("content"), "content", "left_semi").dropDuplicates(["content"])
-        return found.select("content", line_tokens(F.col("words"), order).alias("tokens"))
+        found = texts.select(F.explode(F.transform("numbers", lambda n: F.coalesce(F.get("line", n), F.lit("")))).alias("line"))
+        return found.select(F.xxhash64("line").alias("content"), line_tokens(words_of(F.col("line")), order).alias("tokens")).dropDuplicates(["content"])
 
     earlier = earliest_matches(cut_lineage(rows), token_sets)
     repeated = contents.join(earlier, "content", "left").where("copies > 1 or earlier is not null")
