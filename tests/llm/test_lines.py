@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from trolley.llm import lines
@@ -62,9 +63,11 @@ def test_line_of_a_document_without_id(spark):
     assert [(r.doc_id, r.repeated) for r in found] == [(2, [0])]
 
 
-def test_one_phrase_in_many_short_lines(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [20, 1000])
+def test_one_phrase_in_many_short_lines(spark, monkeypatch, crowd):
     """Lines around one phrase, more than a cell holds, so that the token they share is dealt to several."""
     rng = random.Random(4)
+    monkeypatch.setattr(lines, "CROWD", crowd)
     monkeypatch.setattr(lines, "pair_cells", lambda rows, key, member: pair_cells(rows, key, member, 40))
     phrase = "rare0 rare1 rare2 rare3 rare4 rare5 rare6 rare7 rare8".split()
     rows = [(i, " ".join(phrase + rng.choices(["a", "b", "c"], k=rng.randint(0, 3)) + ["the"] * rng.randint(0, 1))) for i in range(300)]

@@ -25,6 +25,8 @@ SHARED, OF = 4, 5
 COUNT_BITS = 12
 # A line counts as common if it is more than one in so many.
 COMMON_LINES = 10_000
+# Lines that share a token with more others than this are compared by a second order of tokens.
+CROWD = 200
 
 
 def plain(text: Column) -> Column:
@@ -84,6 +86,10 @@ def line_tokens(words: Column, order: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(made)))
 
 
+def prefix_size(size: Column) -> Column:
+    return size - F.ceil(size * SHARED / OF).cast("int") + 1
+
+
 def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (``content``, ``earlier``) that share enough tokens, by the token ``sets`` of contents."""
     mine = sets.select("content", F.col("tokens").alias("_mine"))
@@ -108,8 +114,33 @@ def earliest_matches(rows: DataFrame, token_sets: Callable[[DataFrame], DataFram
     nearest = cut_lineage(nearest)
     found = cut_lineage(matching(nearest, sets))
 
-    open_rows = nearest.join(found, "content", "left_anti").select("content", F.lit(True).alias("open"))
-    cells = cut_lineage(pair_cells(rows.join(open_rows, "content", "left"), "token", F.col("content")))
+    is_open = nearest.join(found, "content", "left_anti").select("content", F.lit(True).alias("open"))
+    marked = cut_lineage(rows.join(is_open, "content", "left"))
+    crowded = cut_lineage(marked.groupBy("token").agg(F.count("*").alias("sharers"), F.max("open").alias("open")).where((F.col("sharers") > CROWD) & F.col("open")).select("token"))
+    pairs = candidates(marked.join(crowded, "token", "left_anti"))
+    if not crowded.isEmpty():
+        members = marked.join(crowded, "token", "left_semi").select("content", "first", "open").distinct()
+        pairs = pairs.union(candidates(rarest_tokens(members.join(sets, "content")))).distinct()
+    return found.unionByName(matching(cut_lineage(pairs), sets).groupBy("content").agg(F.min("earlier").alias("earlier")))
+
+
+def rarest_tokens(members: DataFrame) -> DataFrame:
+    """Prefixes by how many of the ``members`` have each token, for those that share a crowded one.
+
+    The order of words puts some tokens first that very many lines share.  Any order of all tokens finds every match, so
+    lines that have such a token in common are compared by a second one, which follows the counts of the tokens themselves.
+    """
+    listed = cut_lineage(members.select("content", F.explode("tokens").alias("token")))
+    counted = listed.join(listed.groupBy("token").agg(F.count("*").alias("sharers")), "token")
+    ordered = counted.groupBy("content").agg(F.array_sort(F.collect_list(F.struct("sharers", "token"))).alias("ordered")).withColumn("size", F.size("ordered"))
+    prefix = F.slice("ordered", F.lit(1), prefix_size(F.col("size")))
+    placed = ordered.select("content", "size", F.posexplode(prefix).alias("place", "at")).where("at.sharers > 1")
+    return placed.select("content", "size", "place", "at.token").join(members.select("content", "first", "open"), "content")
+
+
+def candidates(rows: DataFrame) -> DataFrame:
+    """Pairs of an ``open`` content and an earlier one that share a token and can match by their sizes and its place."""
+    cells = cut_lineage(pair_cells(rows, "token", F.col("content")))
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * SHARED / (SHARED + OF))
     may_match = (
         (F.col("a.cell") == F.col("b.cell")) & (F.col("a.token") == F.col("b.token")) & (place(F.col("b.first")) < place(F.col("a.first")))
@@ -117,8 +148,7 @@ def earliest_matches(rows: DataFrame, token_sets: Callable[[DataFrame], DataFram
         & (F.col("a.size") * OF >= F.col("b.size") * SHARED) & (F.col("b.size") * OF >= F.col("a.size") * SHARED)
         & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed)
     )
-    pairs = cells.where("open").alias("a").join(cells.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier")).distinct()
-    return found.unionByName(matching(pairs, sets).groupBy("content").agg(F.min("earlier").alias("earlier")))
+    return cells.where("open").alias("a").join(cells.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -141,7 +171,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def prefix(tokens: Column) -> Column:
         size = F.size(tokens)
-        return F.struct(size.alias("size"), F.slice(tokens, 1, size - F.ceil(size * SHARED / OF).cast("int") + 1).alias("prefix"))
+        return F.struct(size.alias("size"), F.slice(tokens, F.lit(1), prefix_size(size)).alias("prefix"))
 
     # a generator makes the tokens once for both columns
     made = once.select("content", F.inline(F.transform(F.array(line_tokens(words_of(F.col("line")), order)), prefix)))
