@@ -1,9 +1,8 @@
 """Session-level helpers: reliable checkpoints, size-checked broadcasts, tables.
 
-The mining loop cuts its lineage once per level.  It does so with
-``DataFrame.checkpoint``, which writes to the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``), so a lost executor never forces a replay of
-every earlier level.
+The mining loop cuts its lineage once per level by writing Parquet to the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``), so a lost
+executor never forces a replay of every earlier level.
 """
 
 from __future__ import annotations
