@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +79,7 @@ class _Threshold:
     def __init__(
         self,
         group_cols: Sequence[str],
-        min_count: int | None,
+        min_count: int | Column | None,
         table: DataFrame | None,
         max_size: int | None,
         restrict: DataFrame | None = None,
@@ -131,8 +131,9 @@ def mine_with_basket_count(
     max_size: int | None = None,
     method: str = "levelwise",
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
-    min_count: int | None = None,
+    min_count: int | Column | None = None,
     restrict: DataFrame | None = None,
+    apart: DataFrame | None = None,
 ) -> tuple[DataFrame, int | None]:
     """Every frequent itemset of ``tx``, and N when a single scope is mined by support.
 
@@ -148,10 +149,13 @@ def mine_with_basket_count(
     ``max_size``) sets the threshold.  ``method="fpgrowth"`` runs MLlib's
     parallel FP-growth instead (ungrouped only), as a cross-check.
 
-    ``min_count`` sets an absolute threshold directly.  ``restrict``
-    (grouping columns and ``items``) limits every level to the listed sets;
-    it must hold every set the level-wise join needs to build the sets of
-    interest (see ``count_itemsets``).
+    ``min_count`` sets an absolute threshold directly.  It may be a column
+    over ``items``, if a set is never asked for less than the same set
+    without its last or its last but one item.  ``restrict`` (grouping
+    columns and ``items``) limits every level to the listed sets; it must
+    hold every set the level-wise join needs to build the sets of interest
+    (see ``count_itemsets``).  ``apart`` (``a``, ``b``, with a < b) lists
+    pairs of items that may not share a set.
     """
     g = list(group_cols)
     tx = tx.select(*g, "basket_id", F.col(item_col).alias("item"))
@@ -220,9 +224,17 @@ def mine_with_basket_count(
         .select(*g, "basket_id", F.array().cast(T.ArrayType(tx.schema["item"].dataType)).alias("prefix"), "lasts")
     )
 
+    if apart is not None:
+        # Only pairs of frequent items can meet, so this table stays small.
+        singles = freq_items.select("item").distinct()
+        apart = apart.join(singles.withColumnRenamed("item", "a"), "a", "left_semi").join(singles.withColumnRenamed("item", "b"), "b", "left_semi")
+        apart, _ = broadcast_if_small(cut_lineage(apart.select("a", "b").distinct()), None, broadcast_rows)
+
     k = 2
     while (max_size is None or k <= max_size) and (k == 2 or not state.isEmpty()):
         ext = extend_groups(state, g)
+        if apart is not None:
+            ext = ext.join(apart, (last_item(F.col("prefix")) == F.col("a")) & (F.col("last") == F.col("b")), "left_anti")
         counts = (
             ext.groupBy(*g, "prefix", "last")
             .agg(F.count("*").alias("support_count"))
