@@ -47,6 +47,14 @@ def test_linking(spark):
     assert found[3, "p"].problems == ["arguments are no JSON object"] and found[3, "q"].problems == ["no such tool"]
 
 
+def test_whole_numbers_are_integers(spark):
+    numbers = {"3": True, "1.0": True, "1e2": True, "123456789012345678901": True, "1e300": True, "1.5": False, "15e-1": False, "12345678901234567.5": False}
+    calls = [(n, 1, "a", "find", f'{{"q": "x", "n": {number}}}', None) for n, number in enumerate(numbers)]
+    tables = [spark.createDataFrame(rows, s) for rows, s in ((calls, CALLS), ([], RESULTS), (TOOLS, SCHEMAS))]
+    found = {r.conv_id: r.problems for r in link_tool_calls(*tables).collect()}
+    assert [found[n] for n in range(len(numbers))] == [[] if whole else ["wrong type: n"] for whole in numbers.values()]
+
+
 def test_long_text_and_empty_tables(spark):
     tables = [spark.createDataFrame([], s) for s in (CALLS, RESULTS, SCHEMAS)]
     assert link_tool_calls(*tables).count() == 0

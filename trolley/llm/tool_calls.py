@@ -18,11 +18,14 @@ KEY = ["conv_id", "call_id"]
 
 
 def json_type(value: Column) -> Column:
-    """The JSON Schema name of a variant's type."""
+    """The JSON Schema name of a variant's type; a number without a fraction is an integer, however it is written."""
     kind = F.schema_of_variant(value)
+    double = F.try_variant_get(value, "$", "double")
+    fraction = F.try_variant_get(value, "$", "string").rlike(r"\.\d*[1-9]")
+    whole = (kind == "BIGINT") | (kind.startswith("DECIMAL") & ~fraction) | ((kind == "DOUBLE") & (double == F.rint(double)))
     return (
         F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").when(kind == "BIGINT", "integer").otherwise("number")
+        .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").when(whole, "integer").otherwise("number")
     )
 
 
