@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from trolley.operators import baskets as B
 from trolley.operators import candidates as C
 from trolley.operators.skew import spread_join
 from trolley.plans.mining import contained_itemsets, count_itemsets, extend_groups, frequent_itemsets, mine_itemsets
+from trolley.session import ensure_checkpoint_dir
 from trolley.sources import feed
 
 
@@ -219,3 +221,15 @@ def test_result_laws(spark):
     # Row order, repeated rows and partitioning change nothing.
     shuffled = tx.unionByName(tx).repartition(13).orderBy(F.rand(3))
     assert {(s, n) for s, _, n in result(frequent_itemsets(shuffled, "0.05"))} == low
+
+
+def test_mining_leaves_only_what_its_result_reads(spark):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    tables = {t.name for t in spark.catalog.listTables()}
+    before = set(folder.iterdir())
+    mined = mine_itemsets(tx_of(spark, random_baskets(3, 60)), "0.05")
+    read = {Path(f.removeprefix("file:")).parent for f in mined.inputFiles()}
+    levels = mined.agg(F.max("k")).first()[0]
+    left = set(folder.iterdir()) - before
+    assert levels > 2 and {p.name for p in read} <= {p.name for p in left} and len(left) <= levels + 1
+    assert {t.name for t in spark.catalog.listTables()} == tables

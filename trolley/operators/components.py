@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trolley.session import cut_lineage
+from trolley.session import cut_lineage, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,4 +30,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = larger.distinct()
         lowest = larger.groupBy("hi").agg(F.min("lo").alias("low"))
         smaller = larger.join(lowest, "hi").select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("low").alias("lo"))
-        edges = cut_lineage(smaller.where("hi <> lo").distinct())
+        old, edges = edges, cut_lineage(smaller.where("hi <> lo").distinct())
+        release(old)

@@ -17,17 +17,19 @@
 4. Counting is a ``groupBy(items).count()`` with map-side partial
    aggregation, so a hot itemset (the carrier bag with anything) reaches the
    shuffle as one row per partition, never as a group in one task.
-5. The emitted sets found frequent are regrouped by basket and new prefix
-   (prefix + [a]); groups with fewer than two last items cannot produce a
-   larger set and drop out, so the working set shrinks every level.  The
-   basket state is stored bucketed by scope and basket id, and every row a
-   state row emits belongs to the same basket, so this regrouping needs no shuffle:
-   the only exchange per level is the (partially aggregated) count.
+5. A state row of the next level is a prefix + [a] with the items after a,
+   cut down to those that complete a frequent set.  The frequent last items of
+   each prefix are joined as one array, so a basket's sets are listed once, to
+   count them, and never again; the only exchange per level is the (partially
+   aggregated) count.  An array is short: at a support s, about the size of a
+   basket divided by s at most, whatever the number of baskets.  Groups with
+   fewer than two last items drop out, so the working set shrinks every level.
 
 Each level's basket state is written to the reliable checkpoint folder, which
 cuts the lineage: a lost executor replays one level, not the whole loop.  Each
 level's frequent sets are written there too, so they are counted once: the
-next state and every reader of the result use the written rows.
+next state and every reader of the result use the written rows.  Basket states
+are deleted as soon as the next one is written.
 
 Grouping columns mine independent scopes in one pass: every key, count and
 threshold includes them, so a store's result never depends on another's.
@@ -43,7 +45,7 @@ from pyspark.sql import types as T
 
 from trolley.functions.itemsets import itemset_text, last_item, prefix, min_count_col, min_count_value, parse_support
 from trolley.operators.baskets import build_baskets
-from trolley.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage
+from trolley.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage, release
 
 
 def thresholds_for(scope: DataFrame, min_support, group_cols: Sequence[str] = (), floor: int = 1) -> DataFrame:
@@ -208,6 +210,7 @@ def mine_with_basket_count(
     level = cut_lineage(thr.apply(counts1, 1))
     levels = [level]
     if max_size is not None and max_size <= 1:
+        release(baskets)
         return _finish(levels, g), n
 
     # Baskets trimmed to their frequent items form the first prefix groups:
@@ -232,7 +235,8 @@ def mine_with_basket_count(
 
     k = 2
     while (max_size is None or k <= max_size) and (k == 2 or not state.isEmpty()):
-        ext = extend_groups(state, g)
+        grown = grow_groups(state, g)
+        ext = grown.select(*g, "prefix", F.explode("lasts").alias("last"))
         if apart is not None:
             ext = ext.join(apart, (last_item(F.col("prefix")) == F.col("a")) & (F.col("last") == F.col("b")), "left_anti")
         counts = (
@@ -244,18 +248,25 @@ def mine_with_basket_count(
         levels.append(level)
         if k == max_size or level.isEmpty():
             break
-        found = level.select(*g, prefix(F.col("items")).alias("prefix"), last_item(F.col("items")).alias("last"))
-        state = cut_lineage(
-            ext.join(found, [*g, "prefix", "last"], "left_semi")
-            .groupBy(*g, "basket_id", "prefix")
-            .agg(F.array_sort(F.collect_list("last")).alias("lasts"))
-            .where(F.size("lasts") >= 2),
-            bucket_by=[*g, "basket_id"],
+        found = level.groupBy(*g, prefix(F.col("items")).alias("prefix")).agg(F.collect_list(last_item(F.col("items"))).alias("found"))
+        kept = grown.where(F.size("lasts") >= 2).join(found, [*g, "prefix"])
+        before, state = state, cut_lineage(
+            kept.select(*g, "basket_id", "prefix", F.array_intersect("lasts", "found").alias("lasts")).where(F.size("lasts") >= 2)
         )
+        release(before)
         k += 1
+    release(baskets, state)
     return _finish(levels, g), n
 
 
+def grow_groups(state: DataFrame, g: Sequence[str] = ()) -> DataFrame:
+    """Each (basket, prefix) group with every last item a moved to the prefix: ``prefix`` + [a], ``lasts`` after a."""
+    g = list(g)
+    first = state.select(*g, "basket_id", "prefix", "lasts", F.posexplode("lasts").alias("_i", "_a"))
+    rest = F.slice(F.col("lasts"), F.col("_i") + 2, F.size("lasts") - F.col("_i") - 1)
+    return first.select(*g, "basket_id", F.concat(F.col("prefix"), F.array("_a")).alias("prefix"), rest.alias("lasts"))
+
+
 def extend_groups(state: DataFrame, g: Sequence[str] = ()) -> DataFrame:
     """Apriori's prefix join inside each (basket, prefix) group: rows ``prefix, last``.
 
@@ -264,12 +275,7 @@ def extend_groups(state: DataFrame, g: Sequence[str] = ()) -> DataFrame:
     Two chained generators (``posexplode``, then ``explode`` of the items
     after a) keep this inside whole-stage code generation.
     """
-    g = list(g)
-    first = state.select(*g, "basket_id", "prefix", "lasts", F.posexplode("lasts").alias("_i", "_a"))
-    rest = F.slice(F.col("lasts"), F.col("_i") + 2, F.size("lasts") - F.col("_i") - 1)
-    return first.select(
-        *g, "basket_id", F.concat(F.col("prefix"), F.array("_a")).alias("prefix"), F.explode(rest).alias("last")
-    )
+    return grow_groups(state, g).select(*g, "basket_id", "prefix", F.explode("lasts").alias("last"))
 
 
 def _finish(levels: list[DataFrame], g: list[str]) -> DataFrame:
@@ -364,9 +370,11 @@ def contained_itemsets(tx: DataFrame, allowed: DataFrame, item_col: str = "item_
         )
         hit = cut_lineage(ext.join(keep, ["prefix", "last"], "left_semi"))
         found.append(hit.select("basket_id", F.concat("prefix", F.array("last")).alias("items")))
-        state = cut_lineage(
+        before, state = state, cut_lineage(
             hit.groupBy("basket_id", "prefix").agg(F.array_sort(F.collect_list("last")).alias("lasts")).where(F.size("lasts") >= 2)
         )
+        release(before)
+    release(state)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -2,13 +2,15 @@
 
 The mining loop cuts its lineage once per level by writing Parquet to the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), so a lost
-executor never forces a replay of every earlier level.
+executor never forces a replay of every earlier level.  ``release`` deletes
+what was written once nothing reads it any more.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 _OWN_CHECKPOINT_DIRS: dict[int, str] = {}
 
+# The folder, and the table if there is one, that cut_lineage wrote for a frame.
+_WRITTEN: WeakKeyDictionary[DataFrame, tuple[str, str | None]] = WeakKeyDictionary()
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, taking it from ``spark.checkpoint.dir``.
@@ -70,11 +75,31 @@ def cut_lineage(df: DataFrame, bucket_by: list[str] | None = None) -> DataFrame:
     path = f"{base}/trolley-{token}"
     if bucket_by is None:
         df.write.mode("error").parquet(path)
-        return spark.read.parquet(path)
+        written = spark.read.parquet(path)
+        _WRITTEN[written] = path, None
+        return written
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"trolley_state_{token}"
     df.write.mode("error").format("parquet").option("path", path).bucketBy(buckets, *bucket_by).saveAsTable(name)
-    return spark.table(name)
+    written = spark.table(name)
+    _WRITTEN[written] = path, name
+    return written
+
+
+def release(*written: DataFrame) -> None:
+    """Delete what ``cut_lineage`` wrote for these frames; other frames are left alone.
+
+    Call it only when everything made from them has been written itself.
+    """
+    for df in written:
+        path, table = _WRITTEN.pop(df, (None, None))
+        if path is None:
+            continue
+        spark = df.sparkSession
+        if table is not None:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
