@@ -55,6 +55,19 @@ def test_whole_numbers_are_integers(spark):
     assert [found[n] for n in range(len(numbers))] == [[] if whole else ["wrong type: n"] for whole in numbers.values()]
 
 
+def test_equal_numbers_are_written_alike(spark):
+    texts = {
+        '{"q":"1.0,1e2 \\\\","n":[1.0,1e2,100,-0.0]}': '{"n":[1,100,100,0],"q":"1.0,1e2 \\\\"}',
+        '{"a":"\\"2.0\\"","b":[1e20,100000000000000000000]}': '{"a":"\\"2.0\\"","b":[100000000000000000000,100000000000000000000]}',
+        '{"a":[1e-5,0.00001,15e-1,1.50,1.23456785e7,12345678.5]}': '{"a":[0.00001,0.00001,1.5,1.5,12345678.5,12345678.5]}',
+        '{"a":[12345678901234567890.5,1e300],"b":true,"c":null,"d":{}}': '{"a":[12345678901234567890.5,1.0E300],"b":true,"c":null,"d":{}}',
+    }
+    rows = [(n, 1, None, "find", text, None) for n, text in enumerate(texts)]
+    tables = [spark.createDataFrame(r, s) for r, s in ((rows, CALLS), ([], RESULTS), (TOOLS, SCHEMAS))]
+    found = {r.conv_id: r.record for r in link_tool_calls(*tables).collect()}
+    assert [found[n] for n in range(len(texts))] == [f'{{"arguments":{text},"name":"find"}}' for text in texts.values()]
+
+
 def test_long_text_and_empty_tables(spark):
     tables = [spark.createDataFrame([], s) for s in (CALLS, RESULTS, SCHEMAS)]
     assert link_tool_calls(*tables).count() == 0

@@ -16,6 +16,9 @@ from trolley.session import cut_lineage
 
 KEY = ["conv_id", "call_id"]
 
+# A string without escapes, a mark between values, or a number or word.
+JSON_TOKEN = r'"[^"]*+"|[\[\]{},:]|[^"\[\]{},:]++'
+
 
 def json_type(value: Column) -> Column:
     """The JSON Schema name of a variant's type; a number without a fraction is an integer, however it is written."""
@@ -29,6 +32,28 @@ def json_type(value: Column) -> Column:
     )
 
 
+def one_number_format(json: Column) -> Column:
+    """Compact JSON text in which equal numbers are written alike: 100 for 1e2 and 100.0.
+
+    Only numbers from 1e38, and fractions of more than 25 places, keep an exponent.
+    """
+    # control characters never occur in JSON text; they stand for escapes here, so that a string ends at the next quote
+    escapes = {"\\\\": "\x01", '\\"': "\x02"}
+    for escape, mark in escapes.items():
+        json = F.replace(json, F.lit(escape), F.lit(mark))
+
+    def written(token: Column) -> Column:
+        number = F.when(token.rlike(r"^-?\d.*(E|\.0$)"), token.try_cast("double"))
+        whole = F.when(number == F.rint(number), number.try_cast("decimal(38,0)").cast("string"))
+        fraction = F.when(number != F.rint(number), F.rtrim(F.format_string("%.25f", number), F.lit("0")))
+        return F.coalesce(whole, F.when(fraction.try_cast("double") == number, fraction), token)
+
+    json = F.array_join(F.transform(F.regexp_extract_all(json, F.lit(JSON_TOKEN), F.lit(0)), written), "")
+    for escape, mark in escapes.items():
+        json = F.replace(json, F.lit(mark), F.lit(escape))
+    return json
+
+
 def call_layers(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``layer``, so that each call has a higher layer than those it uses.
 
@@ -118,7 +143,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     )
     text = lambda column: F.to_json(F.struct(column.alias("x"))).substr(F.lit(6), F.length(F.to_json(F.struct(column.alias("x")))) - 6)
     field = lambda name, value: F.when(value.isNotNull(), F.concat(F.lit(f'"{name}":'), value))
-    arguments = F.coalesce(F.when(F.col("given").isNotNull(), F.to_json(parsed)), F.when(F.col("arguments").isNotNull(), text(F.col("arguments"))))
+    arguments = F.coalesce(F.when(F.col("given").isNotNull(), one_number_format(F.to_json(parsed))), F.when(F.col("arguments").isNotNull(), text(F.col("arguments"))))
     record = F.concat(F.lit("{"), F.concat_ws(",", field("arguments", arguments), *(
         field(name, F.when(F.col(column).isNotNull(), text(F.col(column)))) for name, column in (("id", "call_id"), ("name", "name"), ("result", "content"))
     )), F.lit("}"))
