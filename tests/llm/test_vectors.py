@@ -1,7 +1,11 @@
 """Near-duplicate vectors and nearest neighbours against comparisons of all pairs."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 
 from trolley.llm import groups, neighbours, vectors
 
@@ -93,6 +97,20 @@ def test_nearest_against_all(spark):
     assert exact >= 0.9 * total
 
 
+def test_many_equal_vectors_tie(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(3000)]
+    points = np.array([v for _, v in rows])
+    forest = neighbours.Forest(points)
+    at, _ = forest.search(points[7], forest.strings(points[7:8])[:, 0], np.arange(3000) == 7, 10, 0.97)
+    assert sorted(at) == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10]
+
+
+def test_worker_functions_need_no_package():
+    sent = cloudpickle.dumps((vectors._list_filters(1000, 0.95), vectors._compare(0.95), neighbours._search(10, 0.97)))
+    load = "import pickle, sys; [f(iter(())) for f in pickle.loads(sys.stdin.buffer.read())]; assert 'trolley' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True, cwd="/")
+
+
 def test_few_or_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vectors.near_vectors(empty).count() == 0

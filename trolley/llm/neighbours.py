@@ -46,7 +46,7 @@ class Forest:
         return made
 
     def search(self, query: np.ndarray, string: np.ndarray, leave_out: np.ndarray, wanted: int, certainty: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and distances of the ``wanted`` nearest found for a query, given its string in each tree."""
+        """Rows and distances of the ``wanted`` nearest found for a query, given its string in each tree; ties go to the first rows."""
         seen = leave_out.copy()
         rows, distances = np.empty(0, np.int64), np.empty(0)
         low = high = None
@@ -63,8 +63,8 @@ class Forest:
                 seen[met] = True
                 rows = np.concatenate([rows, met])
                 distances = np.concatenate([distances, np.sqrt(((self.vectors[met] - query) ** 2).sum(axis=1))])
-                if len(rows) > wanted:  # all that tie with the last one stay
-                    close = distances <= np.partition(distances, wanted - 1)[wanted - 1]
+                if len(rows) > wanted:
+                    close = np.lexsort((rows, distances))[:wanted]
                     rows, distances = rows[close], distances[close]
             if len(rows) >= wanted and self.met_by_now(query, distances.max(), length) >= certainty:
                 break
@@ -89,7 +89,7 @@ def _search(wanted: int, certainty: float):
                 indexed, queries = own[~asked], own[asked]
                 if indexed.empty or queries.empty:
                     continue
-                ids = indexed["vec_id"].to_numpy()
+                ids = indexed["vec_id"].to_numpy()  # in order, so that ties go to the smaller id
                 forest = Forest(np.stack(indexed["embedding"].to_numpy()).astype(np.float64))
                 points = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
                 strings = forest.strings(points)

@@ -11,7 +11,6 @@ Larger tables need narrower caps, which close vectors share less often; more pro
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -60,7 +59,6 @@ def passed_filters(units: np.ndarray, codes: int, threshold: float, seed: int =
     return rows, filters
 
 
-@lru_cache
 def filter_plan(size: int, distinct: int, least_cosine: float) -> tuple[int, float, int]:
     """For vectors of ``size`` dimensions: code vectors in a block, the least product with a filter, and product codes.
 
@@ -92,9 +90,12 @@ def filter_plan(size: int, distinct: int, least_cosine: float) -> tuple[int, flo
 def _list_filters(distinct: int, least_cosine: float):
     def list_filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The filters of each vector, in order."""
+        plans = {}
         for batch in batches:
             for size, own in batch.groupby(batch["vector"].map(len)):
-                codes, limit, product_codes = filter_plan(int(size), distinct, least_cosine)
+                if size not in plans:
+                    plans[size] = filter_plan(int(size), distinct, least_cosine)
+                codes, limit, product_codes = plans[size]
                 for start in range(0, len(own), 500):
                     some = own.iloc[start : start + 500]
                     units = np.stack(some["vector"].to_numpy()).astype(np.float64)
