@@ -12,12 +12,13 @@ table of fixed size, by hash; the order decides how much is compared, never what
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trolley.llm.groups import pair_cells
-from trolley.session import cut_lineage
+from trolley.session import cut_lineage, release
 
 SHINGLE_WORDS = 5
 # Matching lines share at least 4 of 5 tokens.
@@ -117,20 +118,24 @@ def earliest_matches(rows: DataFrame, token_sets: Callable[[DataFrame], DataFram
     is_open = nearest.join(found, "content", "left_anti").select("content", F.lit(True).alias("open"))
     marked = cut_lineage(rows.join(is_open, "content", "left"))
     crowded = cut_lineage(marked.groupBy("token").agg(F.count("*").alias("sharers"), F.max("open").alias("open")).where((F.col("sharers") > CROWD) & F.col("open")).select("token"))
-    pairs = candidates(marked.join(crowded, "token", "left_anti"))
+    pairs = [candidates(marked.join(crowded, "token", "left_anti"))]
     if not crowded.isEmpty():
         members = marked.join(crowded, "token", "left_semi").select("content", "first", "open").distinct()
-        pairs = pairs.union(candidates(rarest_tokens(members.join(sets, "content")))).distinct()
-    return found.unionByName(matching(cut_lineage(pairs), sets).groupBy("content").agg(F.min("earlier").alias("earlier")))
+        listed = cut_lineage(members.join(sets, "content").select("content", F.explode("tokens").alias("token")))
+        pairs.append(candidates(rarest_tokens(members, listed)))
+        release(listed)
+    compared = matching(reduce(DataFrame.union, pairs).distinct(), sets)
+    matches = cut_lineage(found.unionByName(compared.groupBy("content").agg(F.min("earlier").alias("earlier"))))
+    release(sets, nearest, found, marked, crowded, *pairs)
+    return matches
 
 
-def rarest_tokens(members: DataFrame) -> DataFrame:
-    """Prefixes by how many of the ``members`` have each token, for those that share a crowded one.
+def rarest_tokens(members: DataFrame, listed: DataFrame) -> DataFrame:
+    """Prefixes by how many of the ``members`` have each token, for those that share a crowded one; ``listed`` has their tokens.
 
     The order of words puts some tokens first that very many lines share.  Any order of all tokens finds every match, so
     lines that have such a token in common are compared by a second one, which follows the counts of the tokens themselves.
     """
-    listed = cut_lineage(members.select("content", F.explode("tokens").alias("token")))
     counted = listed.join(listed.groupBy("token").agg(F.count("*").alias("sharers")), "token")
     ordered = counted.groupBy("content").agg(F.array_sort(F.collect_list(F.struct("sharers", "token"))).alias("ordered")).withColumn("size", F.size("ordered"))
     prefix = F.slice("ordered", F.lit(1), prefix_size(F.col("size")))
@@ -139,7 +144,7 @@ def rarest_tokens(members: DataFrame) -> DataFrame:
 
 
 def candidates(rows: DataFrame) -> DataFrame:
-    """Pairs of an ``open`` content and an earlier one that share a token and can match by their sizes and its place."""
+    """Pairs of an ``open`` content and an earlier one that share a token and can match by their sizes and its place, written."""
     cells = cut_lineage(pair_cells(rows, "token", F.col("content")))
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * SHARED / (SHARED + OF))
     may_match = (
@@ -148,7 +153,10 @@ def candidates(rows: DataFrame) -> DataFrame:
         & (F.col("a.size") * OF >= F.col("b.size") * SHARED) & (F.col("b.size") * OF >= F.col("a.size") * SHARED)
         & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed)
     )
-    return cells.where("open").alias("a").join(cells.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier")).distinct()
+    pairs = cells.where("open").alias("a").join(cells.alias("b"), may_match).select("a.content", F.struct("b.first", "b.content").alias("earlier"))
+    written = cut_lineage(pairs.distinct())
+    release(cells)
+    return written
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -187,7 +195,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         found = texts.select(F.explode(F.transform("numbers", lambda n: F.coalesce(F.get("line", n), F.lit("")))).alias("line"))
         return found.select(F.xxhash64("line").alias("content"), line_tokens(words_of(F.col("line")), order).alias("tokens")).dropDuplicates(["content"])
 
-    earlier = earliest_matches(cut_lineage(rows), token_sets)
+    rows = cut_lineage(rows)
+    earlier = earliest_matches(rows, token_sets)
+    release(rows)
     repeated = contents.join(earlier, "content", "left").where("copies > 1 or earlier is not null")
     found = lines.join(repeated, "content").where((F.struct("doc_id", "line_no") > place(F.col("first"))) | F.col("earlier").isNotNull())
     found = found.select("doc_id", "line_no", F.coalesce("earlier.first", "first")["doc_id"].alias("first_doc")).groupBy("doc_id")
