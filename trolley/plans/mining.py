@@ -20,8 +20,8 @@
 5. A state row of the next level is a prefix + [a] with the items after a,
    cut down to those that complete a frequent set.  The frequent last items of
    each prefix are joined as one array, so a basket's sets are listed once, to
-   count them, and never again; the only exchange per level is the (partially
-   aggregated) count.  An array is short: at a support s, about the size of a
+   count them, and never again; while those arrays are small enough to
+   broadcast, the only exchange per level is the (partially aggregated) count.  An array is short: at a support s, about the size of a
    basket divided by s at most, whatever the number of baskets.  Groups with
    fewer than two last items drop out, so the working set shrinks every level.
 
