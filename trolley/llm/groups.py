@@ -21,7 +21,8 @@ def pair_cells(rows: DataFrame, key: str, member: Column, block_rows: int = 2000
     of part 0 with each other, and rows of part 1 with those of part 2.  ``member`` decides the block of a row.  Keys
     with a single row are left out.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    # Rows often come from a generator, which Spark's estimate of their size leaves out: without the hint it may broadcast them.
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").hint("merge")
     blocks = F.ceil(F.col("_n") / F.lit(block_rows)).cast("int")
     return (
         rows.join(sizes, key)
