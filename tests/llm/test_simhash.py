@@ -4,6 +4,7 @@ import random
 
 import xxhash
 
+from trolley.llm.groups import pair_cells
 from trolley.llm.simhash import anchors, fingerprint_text, near_duplicates
 from pyspark.sql import functions as F
 
@@ -60,3 +61,9 @@ def test_groups_against_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_generated_rows_are_not_broadcast(spark):
+    rows = spark.range(1000).select("id", F.explode(F.sequence(F.lit(0), F.col("id"))).alias("key"))
+    plan = pair_cells(rows, "key", F.col("id"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
