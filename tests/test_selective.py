@@ -65,3 +65,12 @@ def test_no_baskets(spark):
     empty = transactions(spark, [[1]]).where("false")
     assert rare_itemsets(empty).collect() == []
     assert mixed_itemsets(empty, spark.createDataFrame(PRODUCTS, "item_id long, category string, department string")).collect() == []
+
+
+def test_only_elements_on_enough_lines_are_mined(spark, monkeypatch):
+    mined = []
+    monkeypatch.setattr(selective_jobs, "mine_itemsets", lambda tx, *a, mine=selective_jobs.mine_itemsets, **options: mined.append(tx) or mine(tx, *a, **options))
+    products = spark.createDataFrame(PRODUCTS, "item_id long, category string, department string")
+    found = mixed_itemsets(transactions(spark, [[1, 100 + n] for n in range(10)]), products, "0.5")
+    assert sorted(tuple(r["items"]) for r in found.collect()) == [("c:cheese",), ("d:dairy",), ("i:1",)]
+    assert mined[0].select("item_id").distinct().count() == 3

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trolley.functions.itemsets import min_count_col, min_count_value, normalized_label
+from trolley.functions.itemsets import min_count_col, min_count_value, normalized_label, parse_support
 from trolley.plans.mining import as_itemset_rows, mine_itemsets
 from trolley.plans.oracle import mining_sql
 from trolley.session import broadcast_if_small, cut_lineage
@@ -42,10 +42,20 @@ def mixed_itemsets(tx: DataFrame, products: DataFrame, min_support=MIXED_SUPPORT
     # "c:" sorts before "d:", and both before "i:"
     apart = labels.select(F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ci", "di", "cd")])))
 
-    known, _ = broadcast_if_small(labels.select("item_id", "c", "d"))
-    elements = F.explode(F.array_compact(F.array(item, "c", "d")))
-    mixed = tx.distinct().join(known, "item_id", "left").select("basket_id", elements.alias("item_id"))
-    return mine_itemsets(mixed, min_support, apart=apart.dropna())
+    # Elements on too few lines can't be frequent. The others are few, however many baskets there are, and mined by number.
+    least = min_count_value(tx.select("basket_id").distinct().count(), parse_support(min_support))
+    lines = tx.groupBy("item_id").agg(F.count("*").alias("lines")).join(labels.select("item_id", "c", "d"), "item_id", "left")
+    elements = cut_lineage(lines.select("item_id", "lines", F.explode(F.array_compact(F.array(item, "c", "d"))).alias("element")))
+    common = elements.groupBy("element").agg(F.sum("lines").alias("lines")).where(F.col("lines") >= least)
+    names = cut_lineage(common.agg(F.array_sort(F.collect_list("element")).alias("names")))
+    numbers = names.select(F.posexplode("names").alias("number", "element"))
+    a, b = numbers.toDF("a_number", "a"), numbers.toDF("b_number", "b")
+    apart = apart.join(F.broadcast(a), "a").join(F.broadcast(b), "b").select(F.col("a_number").alias("a"), F.col("b_number").alias("b"))
+
+    known, _ = broadcast_if_small(cut_lineage(elements.join(F.broadcast(numbers), "element").groupBy("item_id").agg(F.collect_set("number").alias("numbers"))))
+    mixed = tx.join(known, "item_id").select("basket_id", F.explode("numbers").alias("item_id"))
+    found = mine_itemsets(mixed, min_count=least, apart=apart)
+    return found.crossJoin(F.broadcast(names)).withColumn("items", F.transform("items", lambda number: F.get("names", number))).drop("names")
 
 
 def rare_itemsets(tx: DataFrame) -> DataFrame:
