@@ -233,3 +233,10 @@ def test_mining_leaves_only_what_its_result_reads(spark):
     left = set(folder.iterdir()) - before
     assert levels > 2 and {p.name for p in read} <= {p.name for p in left} and len(left) <= levels + 1
     assert {t.name for t in spark.catalog.listTables()} == tables
+
+
+def test_baskets_are_dealt_by_their_subsets(spark):
+    baskets = B.build_baskets(tx_of(spark, {n: list(range(20)) for n in range(30)}))
+    dealt = B.dealt_for_subsets(baskets, 2, at_once=100)
+    assert dealt.rdd.getNumPartitions() == 30 * 190 // 100 + 1
+    assert sorted(dealt.collect()) == sorted(baskets.collect())

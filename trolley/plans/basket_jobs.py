@@ -189,7 +189,7 @@ SELECT basket_id, CAST(i1 AS VARCHAR) || ',' || CAST(i2 AS VARCHAR) AS itemset F
 
 def subset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of baskets holding each item pair that occurs at all."""
-    subsets = B.basket_subsets(B.build_baskets(_tx(spark, data_dir)), 2)
+    subsets = B.basket_subsets(B.dealt_for_subsets(B.build_baskets(_tx(spark, data_dir)), 2), 2)
     return S.subset_support(subsets).select(itemset_text(F.col("items")).alias("itemset"), "support_count")
 
 
