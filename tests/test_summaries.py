@@ -39,3 +39,12 @@ def test_top_itemsets_of_one_wide_basket(spark):
             want.append((len(want) + 1, ",".join(map(str, items)), len(items), 1))
         order += [[*items, i] for i in sorted(range(items[-1] + 1, 26), key=str, reverse=True)]
     assert found == want
+
+
+def test_top_itemsets_list_few_pairs_in_a_task(spark, monkeypatch):
+    tasks = []
+    dealt = J.B.dealt_for_subsets
+    monkeypatch.setattr(J.B, "dealt_for_subsets", lambda baskets, k: (rows := dealt(baskets, k, 100), tasks.append(rows.rdd.getNumPartitions()))[0])
+    lines = spark.range(600).selectExpr("id div 20 as basket_id", "id % 20 as item_id")
+    assert J.top_itemsets(lines, 1).first()["support_count"] == 30
+    assert tasks == [58]

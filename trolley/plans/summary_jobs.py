@@ -91,7 +91,7 @@ def top_itemsets(tx: DataFrame, n: int = TOP_K) -> DataFrame:
     spark, order = tx.sparkSession, [F.desc("support_count"), F.asc("itemset")]
     best = spark.createDataFrame([], "itemset string, k int, support_count bigint, items array<bigint>")
     # For each set that a basket holds, the basket's items after the set's last one.
-    held = B.build_baskets(tx).select("items", F.posexplode("items").alias("_at", "_item"))
+    held = B.dealt_for_subsets(B.build_baskets(tx), 2).select("items", F.posexplode("items").alias("_at", "_item"))
     held = held.select(F.array("_item").alias("prefix"), F.slice("items", F.col("_at") + 2, F.size("items")).alias("rest"))
     k = 2
     while True:
