@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest import duck, rows_of, sf_dir
+from trolley.plans import sequence_jobs
 from trolley.plans.oracle import CURRENT_HEADER_SQL
 from trolley.plans.sequence_jobs import customer_visits, frequent_purchase_sequences, purchase_sequences
 
@@ -80,3 +81,12 @@ def test_table(spark, sf):
         customers[customer][at].add(item)
     least = max(2, -(-3 * len(customers) // 100))
     assert rows_of(frequent_purchase_sequences(spark, sf_dir(sf))) == plain(customers, least)
+
+
+def test_rounds_shuffle_numbers_for_steps(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(sequence_jobs, "next_visits", lambda ends, bought, real=sequence_jobs.next_visits: kinds.append(dict(ends.dtypes)["steps"]) or real(ends, bought))
+    rows = [(c, dt.datetime(2024, 1, 1 + day), 10 * c + day, item) for c in (1, 2) for day, item in enumerate((7, 8))]
+    visits = spark.createDataFrame(rows, "customer_id long, visited_at timestamp, basket_id long, item_id long")
+    assert sorted(tuple(r) for r in purchase_sequences(visits).collect()) == [("7", 1, 2), ("7>8", 2, 2), ("8", 1, 2)]
+    assert kinds == ["array<int>"]

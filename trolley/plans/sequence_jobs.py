@@ -69,8 +69,14 @@ def purchase_sequences(visits: DataFrame, support=SUPPORT, least_customers: int
     bought = cut_lineage(bought)
     spans = cut_lineage(bought.groupBy("customer_id", "step").agg(F.min("visited_at").alias("ended_at"), F.max("visited_at").alias("last")))
     steps = cut_lineage(spans.groupBy("step").agg(F.count("*").alias("support_count")).where(F.col("support_count") >= least))
-    spans = cut_lineage(spans.join(steps.select("step"), "step", "left_semi"))
-    bought = bought.join(steps.select("step"), "step", "left_semi")
+    # from here on a step is its place among the texts of all steps, as sequences are shuffled in every round
+    names = cut_lineage(steps.agg(F.array_sort(F.collect_list("step")).alias("names")))
+    numbers = names.select(F.posexplode("names").alias("number", "step"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(numbers, "step").drop("step").withColumnRenamed("number", "step")
+
+    spans, bought, steps = cut_lineage(numbered(spans)), cut_lineage(numbered(bought)), numbered(steps)
 
     found = [steps.select(F.array("step").alias("steps"), "support_count")]
     ends = spans.select("customer_id", F.array("step").alias("steps"), "ended_at")
@@ -96,7 +102,8 @@ def purchase_sequences(visits: DataFrame, support=SUPPORT, least_customers: int
     out = found[0]
     for level in found[1:]:
         out = out.unionByName(level)
-    return out.select(F.array_join("steps", ">").alias("sequence"), F.size("steps").alias("steps"), "support_count")
+    texts = F.transform("steps", lambda number: F.get("names", number))
+    return out.crossJoin(F.broadcast(names)).select(F.array_join(texts, ">").alias("sequence"), F.size("steps").alias("steps"), "support_count")
 
 
 def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
