@@ -67,3 +67,9 @@ def test_generated_rows_are_not_broadcast(spark):
     rows = spark.range(1000).select("id", F.explode(F.sequence(F.lit(0), F.col("id"))).alias("key"))
     plan = pair_cells(rows, "key", F.col("id"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "doc_id long, text string")
+    plan = near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

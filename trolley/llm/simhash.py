@@ -106,8 +106,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     cells = pair_cells(near, "anchor", F.col("code")).select("cell", "code", "node")
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(_near, "a long, b long")
     groups = connected_components(links)
-    named = nodes.join(groups, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
-    return coded.join(named, "code").select("doc_id", "code", "component_id")
+    # Spark judges written rows by their compressed files: without the hints it may broadcast a row for each document.
+    named = nodes.join(groups.hint("merge"), "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
+    return coded.join(named.hint("merge"), "code").select("doc_id", "code", "component_id")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
