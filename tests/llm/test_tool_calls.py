@@ -2,7 +2,8 @@
 
 import json
 
-from trolley.llm.tool_calls import link_tool_calls
+from trolley.llm import tool_calls
+from trolley.llm.tool_calls import call_layers, link_tool_calls
 
 CALLS = "conv_id long, turn int, call_id string, name string, arguments string, uses array<string>"
 RESULTS = "conv_id long, turn int, call_id string, content string"
@@ -47,6 +48,17 @@ def test_linking(spark):
     assert found[3, "p"].problems == ["arguments are no JSON object"] and found[3, "q"].problems == ["no such tool"]
 
 
+def test_layers_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    """Each call uses the next one; some use a second, wait in a circle, or wait for one that does."""
+    rounds, pass_over = [], tool_calls.pass_over
+    monkeypatch.setattr(tool_calls, "pass_over", lambda bounds: rounds.append(1) or pass_over(bounds))
+    uses = {f"c{i}": [f"c{i + 1}"] for i in range(300)} | {"c300": [], "c50": ["c51", "c299"], "x": ["y", "c1"], "y": ["z"], "z": ["x"], "self": ["self"], "behind": ["z", "c9"]}
+    calls = [(1, i, name, None, None, used) for i, (name, used) in enumerate(uses.items())]
+    found = {r.call_id: r.layer for r in call_layers(spark.createDataFrame(calls, CALLS)).collect()}
+    assert found == {f"c{i}": 301 - i for i in range(301)}
+    assert len(rounds) <= 25
+
+
 def test_whole_numbers_are_integers(spark):
     numbers = {"3": True, "1.0": True, "1e2": True, "123456789012345678901": True, "1e300": True, "1.5": False, "15e-1": False, "12345678901234567.5": False}
     calls = [(n, 1, "a", "find", f'{{"q": "x", "n": {number}}}', None) for n, number in enumerate(numbers)]

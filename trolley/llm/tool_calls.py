@@ -6,13 +6,11 @@ uses, checked against the schemas of the tools, and written as canonical JSON: n
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trolley.llm.ranks import ranked
-from trolley.session import cut_lineage
+from trolley.session import cut_lineage, release
 
 KEY = ["conv_id", "call_id"]
 
@@ -58,26 +56,45 @@ def call_layers(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``layer``, so that each call has a higher layer than those it uses.
 
     Most conversations list calls after those they use; the order of turns does for them, and they get layer 0.  In the
-    others, each round takes the calls that wait for no other.  Calls that wait for each other in a circle, and those
-    behind them, get no layer.
+    others, a call that uses no other has layer 1, and any other call one more than the highest layer it uses.  Calls that
+    wait for each other in a circle, and those behind them, get no layer.
+
+    A call that waits for a single other one is passed over: what waits for it waits for that other one instead, some
+    layers below.  So each round doubles the steps along a chain of calls, and a long one takes few rounds.
     """
     at = F.struct("turn", "call_id").alias("at")
     uses = calls.select("conv_id", "call_id", at, F.explode(F.array_distinct("uses")).alias("used"))
     known = calls.select("conv_id", F.col("call_id").alias("used"), at.alias("used_at"))
     waits = cut_lineage(uses.join(known, ["conv_id", "used"]))
-    astray = waits.where("used_at >= at").select("conv_id").distinct()
-    waits = cut_lineage(waits.join(astray, "conv_id", "left_semi").select("conv_id", "call_id", "used"))
-    waiting, layers = cut_lineage(calls.select(KEY).join(astray, "conv_id", "left_semi")), []
-    while True:
-        ready = waiting.join(waits, KEY, "left_anti")
-        layers.append(cut_lineage(ready.withColumn("layer", F.lit(len(layers) + 1))))
-        if layers[-1].isEmpty():
-            break
-        waiting = cut_lineage(waiting.join(layers[-1], KEY, "left_anti"))
-        done = layers[-1].select("conv_id", F.col("call_id").alias("used"))
-        waits = cut_lineage(waits.join(done, ["conv_id", "used"], "left_anti"))
-    in_order = calls.select(KEY).join(astray, "conv_id", "left_anti").withColumn("layer", F.lit(0))
-    return reduce(DataFrame.union, layers, in_order)
+    astray = cut_lineage(waits.where("used_at >= at").select("conv_id").distinct())
+    # a call's layer is at least ``above`` more than that of the call ``used``, or than 0 where that is null
+    others = calls.select(*KEY, F.lit(None).cast("string").alias("used"), F.lit(1).cast("long").alias("above"))
+    others = others.unionByName(waits.select(*KEY, "used", F.lit(1).cast("long").alias("above")))
+    bounds = cut_lineage(others.join(astray, "conv_id", "left_semi"))
+    open_waits, before = bounds.where("used is not null").count(), None
+    while open_waits and open_waits != before:  # a round that settles a call leaves fewer waits
+        further = cut_lineage(pass_over(bounds))
+        release(bounds)
+        bounds, before = further, open_waits
+        open_waits = bounds.where("used is not null").count()
+    layers = bounds.groupBy(*KEY).agg(F.max("above").alias("layer"), F.count("used").alias("_waits")).where("_waits = 0").drop("_waits")
+    return calls.select(KEY).join(astray, "conv_id", "left_anti").withColumn("layer", F.lit(0).cast("long")).unionByName(layers)
+
+
+def pass_over(bounds: DataFrame) -> DataFrame:
+    """Replace each bound by a call that has at most one wait itself with the bounds of that call."""
+    waiting = F.col("used").isNotNull()
+    passed = bounds.groupBy("conv_id", F.col("call_id").alias("used")).agg(
+        F.max(F.when(~waiting, F.col("above"))).alias("_least"), F.max(F.when(waiting, F.struct("used", "above"))).alias("_next"), F.count("used").alias("_waits")
+    ).where("_waits < 2")
+    # only calls in a circle ever get this high
+    add = lambda more: F.least(F.col("above") + more, F.lit(1 << 40))
+    bound = lambda used, above: F.struct(used.cast("string").alias("used"), above.alias("above"))
+    kept = F.array(bound(F.col("used"), F.col("above")))
+    ended = F.array(bound(F.lit(None), add(F.col("_least"))))
+    moved = F.when(F.col("_waits") == 1, F.concat(ended, F.array(bound(F.col("_next.used"), add(F.col("_next.above")))))).otherwise(ended)
+    found = bounds.where(waiting).join(passed, ["conv_id", "used"], "left").select(*KEY, F.inline(F.when(F.col("_waits").isNull(), kept).otherwise(moved)))
+    return bounds.where(~waiting).unionByName(found).groupBy(*KEY, "used").agg(F.max("above").alias("above"))
 
 
 def _first_and_others(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
