@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -46,6 +47,17 @@ def test_round_trip_and_same_ids(spark, vocabulary):
         assert r.back == (texts[r.doc_id] or "")
 
 
+def test_all_words_are_merged_in_one_call(vocabulary, monkeypatch):
+    library, calls, encode = Tokenizer.from_file(PATH), [], tiktoken.Encoding.encode_ordinary
+    monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary", lambda self, text: calls.append(1) or encode(self, text))
+    merge = vocabulary.merger()
+    for words in [[], ["a"], [" unseen", "\n\n", "漢字", "x" * 3000, " zzyzx", "\x01"], [" with", "\x00\x00", "mark"]]:
+        calls.clear()
+        ids, sizes = merge(words)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes))[:-1]] == [library.encode(word).ids for word in words]
+        assert len(calls) == (len(words) if "\x00\x00" in words else 1)
+
+
 def test_decoding_parts_of_letters(spark, vocabulary):
     ids = Tokenizer.from_file(PATH).encode("🙂é").ids
     rows = [(ids[:1],), (ids[1:],), (None,), ([],), ([50256],)]

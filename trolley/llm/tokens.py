@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from trolley.session import ensure_checkpoint_dir
 
-# How byte-level vocabularies of this kind split text into words.
-WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level vocabularies of this kind split text into words; letters come first, as most words are of them.
+WORD = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text, or tokens, that are worked on at once.
 PART_SIZE = 1 << 21
 
@@ -54,9 +54,19 @@ class Vocabulary:
         self.tokens = {i: token for token, i in ids.items()} | {i: text.encode() for text, i in self.special.items()}
 
     def merger(self):
-        """A function from one word to its ids."""
-        rules = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
-        return lambda word: [self.ids[rank] for rank in rules.encode_ordinary(word)]
+        """A function from a list of words to the ids of them all, in one array, and the number of ids of each word."""
+        rules = lambda pattern: tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+        one, many, ids = rules(r"(?s:.+)"), rules(r"[^\x00]+|\x00"), np.array(self.ids, np.int32)
+
+        def merge(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            whole = "".join(f"{word}\0" for word in words)
+            if whole.count("\0") > len(words):  # a word has the mark that ends words here
+                ranks = [one.encode_ordinary(word) for word in words]
+                return ids[np.array([rank for word in ranks for rank in word], np.int64)], np.array([len(word) for word in ranks], np.int64)
+            found = np.array(many.encode_ordinary(whole), np.int64)  # the rank of a single byte is its value
+            return ids[found[found > 0]], np.diff(np.flatnonzero(found == 0), prepend=-1) - 1
+
+        return merge
 
 
 def compile_words(words: list[bytes]) -> np.ndarray:
@@ -141,7 +151,9 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, words: list[str]):
         split, merge = regex.compile(WORD), vocabulary.merger()
-        known = {w.encode(): merge(w) for w in words if split.fullmatch(w)}
+        words = [w for w in words if split.fullmatch(w)]
+        merged, lengths = merge(words)
+        known = dict(zip([w.encode() for w in words], np.split(merged, np.cumsum(lengths))))
         known |= {text.encode(): [i] for text, i in vocabulary.special.items()}
         listed = sorted(known)
         self.vocabulary = vocabulary
@@ -194,9 +206,8 @@ def encode_texts(texts: pa.Array, table: np.ndarray, ids: np.ndarray, sizes: np.
     unseen: dict[str, int] = {}
     for k in np.flatnonzero(found < 0).tolist():
         found[k] = len(sizes) + unseen.setdefault(words[k], len(unseen))
-    merged = [merge(word) for word in unseen]
-    flat = np.append(ids, np.array([i for word in merged for i in word], np.int32))
-    sizes = np.append(sizes, np.array([len(word) for word in merged], np.int64))
+    merged, lengths = merge(list(unseen))
+    flat, sizes = np.append(ids, merged), np.append(sizes, lengths)
     begins = np.cumsum(sizes) - sizes
     token_ends = np.append(0, np.cumsum(sizes[found]))
     offsets = token_ends[np.append(0, np.cumsum(counts, dtype=np.int64))]
